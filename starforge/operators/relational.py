@@ -1,0 +1,46 @@
+"""Small relational building blocks: projection, grouping, distinct members, cursors, sorts, unions."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+ColumnLike = str | Column
+
+
+def project(df: DataFrame, columns: Sequence[ColumnLike]) -> DataFrame:
+    """Select, alias or add columns, literals included."""
+    return df.select(*columns)
+
+
+def sum_by(df: DataFrame, keys: Sequence[str], measure: str, alias: str) -> DataFrame:
+    """Sum a measure per group; partial sums are combined map-side before the shuffle."""
+    return df.groupBy(*keys).agg(F.sum(measure).alias(alias))
+
+
+def distinct_members(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Distinct combinations of ``columns`` (planned as a two-phase aggregate)."""
+    return df.select(*columns).distinct()
+
+
+def max_key(dim: DataFrame, key: str) -> Column:
+    """Highest surrogate key of a dimension, 0 when it is empty, as a scalar subquery column."""
+    return dim.agg(F.coalesce(F.max(key), F.lit(0)).cast("long")).scalar()
+
+
+def min_cursor(df: DataFrame, column: str = "Transaction_ID") -> DataFrame:
+    """The lowest value of a cursor column, in code-point order."""
+    return df.agg(F.min(column).alias(f"min_{column}"))
+
+
+def sort_by(df: DataFrame, columns: Sequence[str], ascending: Sequence[bool]) -> DataFrame:
+    """Global sort with a direction per column (range-partitioned, so it scales)."""
+    order = [F.col(c).asc() if up else F.col(c).desc() for c, up in zip(columns, ascending)]
+    return df.orderBy(*order)
+
+
+def union_members(new: DataFrame, existing: DataFrame) -> DataFrame:
+    """Concatenate by column name, keeping duplicates."""
+    return new.unionByName(existing)
