@@ -34,10 +34,10 @@ def _norm(value):
         return value
     if isinstance(value, decimal.Decimal):
         return value.normalize() if value == value else None
+    if isinstance(value, (list, tuple)) or (hasattr(value, "tolist") and getattr(value, "ndim", 0) > 0):
+        return tuple(_norm(v) for v in (value.tolist() if hasattr(value, "tolist") else value))
     if hasattr(value, "item"):
         return _norm(value.item())
-    if isinstance(value, (list, tuple)) or hasattr(value, "tolist"):
-        return tuple(_norm(v) for v in (value.tolist() if hasattr(value, "tolist") else value))
     try:
         if pd.isna(value):
             return None
@@ -50,8 +50,23 @@ def _key(row):
     return tuple((v is None, str(type(v).__name__) if v is not None else "", str(v)) for v in row)
 
 
-def rows_of(df: pd.DataFrame, columns) -> list[tuple]:
-    out = [tuple(_norm(v) for v in rec) for rec in df[list(columns)].itertuples(index=False, name=None)]
+def _canonical(value, as_float: bool):
+    """Numbers outside float columns become normalised Decimals, so 2, 2.0 and Decimal('2.00') agree."""
+    if value is None or isinstance(value, bool):
+        return value
+    if isinstance(value, (int, float, decimal.Decimal)):
+        if as_float:
+            return float(value)
+        return decimal.Decimal(repr(value) if isinstance(value, float) else value).normalize()
+    return value
+
+
+def rows_of(df: pd.DataFrame, columns, float_columns=()) -> list[tuple]:
+    flags = [c in float_columns for c in columns]
+    out = [
+        tuple(_canonical(_norm(v), f) for v, f in zip(rec, flags))
+        for rec in df[list(columns)].itertuples(index=False, name=None)
+    ]
     return sorted(out, key=_key)
 
 
@@ -77,7 +92,8 @@ def assert_same_rows(spark_df, expected: pd.DataFrame, float_columns=()) -> None
     """The Spark result and the expected rows hold the same multiset of rows, same columns."""
     got = spark_df.toPandas()
     assert list(got.columns) == list(expected.columns), (list(got.columns), list(expected.columns))
-    left, right = rows_of(got, got.columns), rows_of(expected, expected.columns)
+    left = rows_of(got, got.columns, float_columns)
+    right = rows_of(expected, expected.columns, float_columns)
     assert len(left) == len(right), (len(left), len(right))
     # Sorting may place float-noise rows differently; match on the non-float columns first.
     cols = list(got.columns)
