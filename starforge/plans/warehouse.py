@@ -137,12 +137,16 @@ class StarSchema:
     def dimension(self, spec: DimensionSpec) -> DataFrame:
         return self.dims[spec.name].read_or_empty()
 
-    def load_dimension(self, spec: DimensionSpec, silver: DataFrame) -> DataFrame:
-        """Create the dimension on the first load, upsert into it afterwards; return it read back."""
+    def load_members(self, spec: DimensionSpec, members: DataFrame) -> DataFrame:
+        """Upsert ``members`` (one row per natural key, with attributes) and publish the result."""
         table = self.dims[spec.name]
-        table.publish(upsert_dimension(spec, spec.members(silver), table.read_or_empty()))
+        table.publish(upsert_dimension(spec, members, table.read_or_empty()))
         return table.read()
 
+    def load_dimension(self, spec: DimensionSpec, silver: DataFrame) -> DataFrame:
+        """Create the dimension on the first load, upsert into it afterwards; return it read back."""
+        return self.load_members(spec, spec.members(silver))
+
     def load_dimensions(self, silver: DataFrame) -> None:
         for spec in DIMENSIONS:
             self.load_dimension(spec, silver)
