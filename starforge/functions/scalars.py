@@ -85,7 +85,7 @@ def parse_exact(text: str | Column, data_type: T.DataType) -> Column:
     """Parse text that is exactly a literal of ``data_type``; null when it is not one or does not fit."""
     c = col_of(text)
     pattern = decimal_literal(data_type.scale) if isinstance(data_type, T.DecimalType) else INTEGER_LITERAL
-    return F.when(c.rlike(pattern), F.try_cast(c, data_type))
+    return F.when(c.rlike(pattern), c.try_cast(data_type))
 
 
 def text_length(c: str | Column) -> Column:

@@ -27,7 +27,7 @@ def require_unique_keys(source: DataFrame, keys: Sequence[str]) -> DataFrame:
 def upsert(target: DataFrame, source: DataFrame, key: str | Sequence[str]) -> DataFrame:
     """Upsert on equal keys: target rows without a match in ``source``, plus every source row."""
     keys = [key] if isinstance(key, str) else list(key)
-    kept = target.join(source.select(*keys), keys, "left_anti")
+    kept = target.join(source.select(*keys), keys, "left_anti").select(*target.columns)
     return kept.unionByName(source.select(*target.columns))
 
 
@@ -38,5 +38,5 @@ def upsert_null_safe(target: DataFrame, source: DataFrame, keys: Sequence[str])
     for k in keys:
         term = target[k].eqNullSafe(src_keys[f"_src_{k}"])
         condition = term if condition is None else condition & term
-    kept = target.join(src_keys, condition, "left_anti")
+    kept = target.join(src_keys, condition, "left_anti").select(*target.columns)
     return kept.unionByName(source.select(*target.columns))
