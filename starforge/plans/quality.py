@@ -374,3 +374,69 @@ def calendar_anomalies_of(cur: DataFrame) -> DataFrame:
 def calendar_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     cur = current_sales(read_bronze(spark, tables_dir), ["Year", "Month", "Day", "Quarter"])
     return calendar_anomalies_of(cur)
+
+
+# ---------------------------------------------------------------- name history (type 2)
+
+
+def _name_changed(prev_name: Column) -> Column:
+    """A run starts at the first row, or where the name differs from the previous row's (nulls equal)."""
+    return prev_name.isNull() | ~prev_name.getField("StoreName").eqNullSafe(F.col("StoreName"))
+
+
+def store_name_history_of(cur: DataFrame) -> DataFrame:
+    """One row per maximal run of consecutive sales (by Transaction_ID) under one store name.
+
+    A store can hold a large share of all sales, so runs are not found with one
+    window over each whole store.  Sales are range-partitioned by (Store_ID,
+    Transaction_ID), which splits a large store into chunks of bounded size; runs
+    are found within each chunk, and the much smaller list of chunk-level runs is
+    then merged per store where a run continues across a chunk boundary.
+    """
+    sales = (
+        cur.where(F.col("Store_ID").isNotNull())
+        .select("Store_ID", "Transaction_ID", "StoreName")
+        .repartitionByRange("Store_ID", "Transaction_ID")
+        .withColumn("_chunk", F.spark_partition_id())
+    )
+    in_chunk = Window.partitionBy("Store_ID", "_chunk").orderBy("Transaction_ID")
+    prev = F.lag(F.struct("StoreName")).over(in_chunk)
+    runs = (
+        sales.withColumn("_start", _name_changed(prev).cast("int"))
+        .withColumn("_run", F.sum("_start").over(in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        .groupBy("Store_ID", "_chunk", "_run")
+        .agg(
+            F.first("StoreName").alias("StoreName"),
+            F.min("Transaction_ID").alias("first_transaction_id"),
+            F.max("Transaction_ID").alias("last_transaction_id"),
+            F.count(F.lit(1)).alias("sales"),
+        )
+    )
+    by_store = Window.partitionBy("Store_ID").orderBy("first_transaction_id")
+    merged = (
+        runs.withColumn("_start", _name_changed(F.lag(F.struct("StoreName")).over(by_store)).cast("int"))
+        .withColumn("version", F.sum("_start").over(by_store.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        .groupBy("Store_ID", "version")
+        .agg(
+            F.first("StoreName").alias("StoreName"),
+            F.min("first_transaction_id").alias("first_transaction_id"),
+            F.max("last_transaction_id").alias("last_transaction_id"),
+            F.sum("sales").cast("long").alias("sales"),
+        )
+    )
+    latest = F.max("version").over(Window.partitionBy("Store_ID"))
+    return merged.select(
+        "Store_ID",
+        F.col("version").cast("int").alias("version"),
+        "StoreName",
+        "first_transaction_id",
+        "last_transaction_id",
+        "sales",
+        (F.col("version") == latest).alias("is_current"),
+    )
+
+
+def store_name_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each store's name periods as type 2 rows, over the current sales."""
+    cur = current_sales(read_bronze(spark, tables_dir), ["Store_ID", "StoreName"])
+    return store_name_history_of(cur)

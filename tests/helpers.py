@@ -18,7 +18,7 @@ def duckdb_rows(tables_dir: str, sql: str) -> pd.DataFrame:
     for path in glob.glob(os.path.join(tables_dir, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).fetchdf()
+    return con.execute(sql).to_arrow_table().to_pandas()
 
 
 def _norm(value):

@@ -50,3 +50,30 @@ def test_schema_conformance_reports_drift():
     assert got["Store_ID"] == "type_mismatch"
     assert got["Extra"] == "extra"
     assert got["Revenue"] == "missing"
+
+
+@pytest.mark.parametrize("dataset", ["odd", "sf001"])
+def test_store_name_history_matches_sql(spark, request, dataset):
+    tables_dir = request.getfixturevalue(dataset)
+    got = quality.store_name_history(spark, tables_dir)
+    expected = duckdb_rows(tables_dir, oracle.statement("store_name_history"))
+    assert_same_rows(got, expected)
+
+
+def test_store_name_history_across_chunks(spark):
+    # made-up sales of one store renamed and renamed back, split over many range partitions
+    names = ["North"] * 40 + [None] * 5 + ["Harbour"] * 30 + ["North"] * 25
+    rows = [("S1", f"T{i:04d}", n) for i, n in enumerate(names)] + [("S2", "T9999", "Solo")]
+    df = spark.createDataFrame(rows, "Store_ID string, Transaction_ID string, StoreName string").repartition(7)
+    spark.conf.set("spark.sql.shuffle.partitions", "9")
+    try:
+        got = sorted(tuple(r) for r in quality.store_name_history_of(df).collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "4")
+    assert got == [
+        ("S1", 1, "North", "T0000", "T0039", 40, False),
+        ("S1", 2, None, "T0040", "T0044", 5, False),
+        ("S1", 3, "Harbour", "T0045", "T0074", 30, False),
+        ("S1", 4, "North", "T0075", "T0099", 25, True),
+        ("S2", 1, "Solo", "T9999", "T9999", 1, True),
+    ]
