@@ -25,9 +25,25 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return scan_parquet(spark, table_path(tables_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an under-partitioned input over all task slots.
+
+    A large file written as one row group is read by a single task, and so is
+    everything before the first shuffle.  When a scan has fewer partitions than
+    the cluster has task slots, rows are hash-partitioned on their position in
+    the scan: deterministic (safe to recompute after a lost executor), even
+    however skewed the data, and needing no sort.  Inputs that already split
+    into enough partitions are returned unchanged.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots, F.monotonically_increasing_id()).select(*df.columns)
+
+
 def read_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The bronze sales table with its 19 columns in their stored types."""
-    return read_table(spark, tables_dir, "bronze_sales").select(*BRONZE_COLUMNS)
+    return spread(read_table(spark, tables_dir, "bronze_sales").select(*BRONZE_COLUMNS))
 
 
 def scan_path_sql(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
@@ -78,17 +94,22 @@ def sink_clustered(
     partition_by: Sequence[str],
     sort_by: Sequence[str],
     mode: str = "overwrite",
+    max_records_per_file: int = 5_000_000,
 ) -> None:
     """Lay a table out for lookups: folders per partition value, rows sorted in each file.
 
-    Rows are shuffled by the partition columns so each task writes few, large
-    files per folder, then sorted within each task by ``sort_by`` so Parquet
-    min/max statistics let readers skip row groups.
+    Rows are range-partitioned on the partition columns followed by the sort
+    columns, so a large folder (one busy month, one busy store) is split over
+    many tasks, each writing a sorted slice; within a folder, files cover
+    disjoint ranges of the sort columns, so Parquet min/max statistics let
+    readers skip whole files and row groups.
     """
+    order = [*partition_by, *sort_by]
     (
-        df.repartition(*partition_by)
-        .sortWithinPartitions(*partition_by, *sort_by)
+        df.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
         .write.mode(mode)
+        .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy(*partition_by)
         .parquet(path)
     )
