@@ -22,6 +22,7 @@ JOBS = {
     "new_members_by_run": copy_runs.new_members_by_run,
     "resume_copy_cursor": copy_runs.resume_copy_cursor,
     "purge_failed_run_rows": copy_runs.purge_failed_run_rows,
+    "load_backlog_by_run": copy_runs.load_backlog_by_run,
 }
 
 
