@@ -173,29 +173,28 @@ def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_transactions_of(bronze: DataFrame) -> DataFrame:
     """Transaction ids held more than once, with copies, versions, runs and changed columns.
 
-    Rows equal in (Transaction_ID, Copy_Run_ID) are copies, so the table is first
-    reduced to one row per id and run (map-side combined), then summarised per id.
+    Most ids occur once, so the ids held more than once are found first with a
+    one-column count (combined map-side); only their rows are then summarised.
+    A column changed when its values differ or when some copies hold a null and
+    others a value.
     """
     others = [c for c in SALE_COLUMNS if c != "Transaction_ID"]
-    per_run = bronze.groupBy("Transaction_ID", "Copy_Run_ID").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min("Ingested_At").alias("_first"),
-        F.max("Ingested_At").alias("_last"),
-        *[F.first(c, ignorenulls=False).alias(c) for c in others],
+    repeated = (
+        bronze.groupBy("Transaction_ID").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("Transaction_ID")
     )
-    changed = {
-        c: (F.count(c) > 0) & (F.count(c) < F.count(F.lit(1))) | (F.min(c) != F.max(c)) for c in others
-    }
-    summary = per_run.groupBy("Transaction_ID").agg(
-        F.sum("_n").cast("long").alias("copies"),
-        F.count_distinct(F.struct(*others)).alias("versions"),
-        F.count(F.lit(1)).alias("runs"),
-        F.min("_first").alias("first_ingested_at"),
-        F.max("_last").alias("last_ingested_at"),
+    copies = bronze.join(repeated, "Transaction_ID", "left_semi")
+    n = F.count(F.lit(1))
+    changed = {c: ((F.count(c) > 0) & (F.count(c) < n)) | (F.min(c) != F.max(c)) for c in others}
+    summary = copies.groupBy("Transaction_ID").agg(
+        n.alias("copies"),
+        F.size(F.collect_set(F.struct(*others))).cast("long").alias("versions"),
+        F.size(F.collect_set("Copy_Run_ID")).cast("long").alias("runs"),
+        F.min("Ingested_At").alias("first_ingested_at"),
+        F.max("Ingested_At").alias("last_ingested_at"),
         *[F.coalesce(cond, F.lit(False)).alias(f"_changed_{c}") for c, cond in changed.items()],
     )
     changed_columns = F.array_compact(F.array(*[F.when(F.col(f"_changed_{c}"), F.lit(c)) for c in others]))
-    return summary.where(F.col("copies") > 1).select(
+    return summary.select(
         "Transaction_ID",
         "copies",
         "versions",

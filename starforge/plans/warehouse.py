@@ -11,6 +11,7 @@ place and can simply be run again.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,7 @@ from starforge.operators.relational import max_key
 from starforge.operators.upsert import upsert_null_safe
 from starforge.operators.versions import current_sales
 from starforge.plans.silver import silver_sales
-from starforge.session import new_work_dir
+from starforge.session import checkpoint_root, new_work_dir
 from starforge.sources.snapshots import SnapshotTable
 from starforge.sources.tables import read_bronze
 
@@ -148,8 +149,15 @@ class StarSchema:
         return self.load_members(spec, spec.members(silver))
 
     def load_dimensions(self, silver: DataFrame) -> None:
-        for spec in DIMENSIONS:
-            self.load_dimension(spec, silver)
+        """Upsert the four dimensions; they are independent, so their jobs are submitted together.
+
+        Small dimensions then finish while the transaction dimension, as large as
+        the fact, is still running, instead of each waiting for the one before.
+        """
+        checkpoint_root(self.spark)
+        with ThreadPoolExecutor(max_workers=len(DIMENSIONS)) as pool:
+            for future in [pool.submit(self.load_dimension, spec, silver) for spec in DIMENSIONS]:
+                future.result()
 
     def load_fact(self, silver: DataFrame) -> DataFrame:
         """Create the fact on the first load; upsert on the four keys, null-safely, afterwards."""

@@ -86,8 +86,9 @@ class SnapshotTable:
         path = self.current_path()
         if path is None:
             return None
-        df = self.spark.read.parquet(path)
-        return df.select(*self.schema.fieldNames()) if self.schema else df
+        if self.schema is None:
+            return self.spark.read.parquet(path)
+        return self.spark.read.schema(self.schema).parquet(path).select(*self.schema.fieldNames())
 
     def read_or_empty(self) -> DataFrame:
         df = self.read()
