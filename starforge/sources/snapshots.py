@@ -132,9 +132,11 @@ class BatchFolderTable:
     def append(self, df: DataFrame, batch_id: str | None = None) -> str:
         """Write ``df`` to a hidden staging folder, then rename it into the table."""
         batch_id = batch_id or uuid.uuid4().hex
-        staging = f"_staging/{batch_id}"
-        df.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(f"{self.root}/{staging}")
         target = f"batch={batch_id}"
-        if not self._fs.rename(staging, target):
+        if self._fs.exists(target):
+            raise FileExistsError(f"batch {batch_id} already exists under {self.root}")
+        staging = f"_staging/{batch_id}-{uuid.uuid4().hex[:8]}"
+        df.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(f"{self.root}/{staging}")
+        if self._fs.exists(target) or not self._fs.rename(staging, target):
             raise RuntimeError(f"could not publish batch {batch_id} under {self.root}")
         return f"{self.root}/{target}"
