@@ -89,26 +89,38 @@ FACT_SCHEMA = T.StructType(
 FACT_NAME = "factsales"
 
 
-def upsert_dimension(spec: DimensionSpec, members: DataFrame, current: DataFrame) -> DataFrame:
-    """The dimension after upserting ``members`` (one row per natural key) into ``current``.
+def classify_members(spec: DimensionSpec, members: DataFrame, current: DataFrame) -> DataFrame:
+    """Stored and incoming members side by side, from one full outer join on the natural key.
 
-    Stored members keep their keys and take the batch's attributes when the batch
-    holds them; members not yet stored are numbered from the stored maximum + 1.
-    One full outer join classifies every member; only the new ones are numbered.
+    A stored member keeps its key and takes the batch's attributes when the batch
+    holds it; an incoming member without a stored key has a null key.
     """
     nk, key = spec.natural_key, spec.key
     incoming = members.select(nk, *[F.col(a).alias(f"_new_{a}") for a in spec.attributes]).withColumn(
         "_in_batch", F.lit(True)
     )
-    new = members.join(current.select(nk), nk, "left_anti").select(nk, *spec.attributes)
-    keyed_new = assign_surrogate_keys(new, nk, key, after=max_key(current, key))
-    merged = current.join(incoming, nk, "full_outer").where(F.col(key).isNotNull())
-    stored = merged.select(
+    merged = current.join(incoming, nk, "full_outer")
+    return merged.select(
         nk,
         *[F.when(F.col("_in_batch"), F.col(f"_new_{a}")).otherwise(F.col(a)).alias(a) for a in spec.attributes],
         key,
     )
-    return stored.unionByName(keyed_new.select(*spec.columns))
+
+
+def upsert_dimension(spec: DimensionSpec, members: DataFrame, current: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The dimension after upserting ``members`` (one row per natural key) into ``current``.
+
+    Stored members keep their keys and take the batch's attributes when the batch
+    holds them; members not yet stored are numbered from the stored maximum + 1.
+    The classification is persisted so the stored dimension is shuffled once: the
+    numbering of new members and the final write both read it.  Returns the result
+    and the persisted frame, to release once the result is written.
+    """
+    classified = classify_members(spec, members, current).persist()
+    new = classified.where(F.col(spec.key).isNull()).drop(spec.key)
+    keyed_new = assign_surrogate_keys(new, spec.natural_key, spec.key, after=max_key(current, spec.key))
+    stored = classified.where(F.col(spec.key).isNotNull())
+    return stored.unionByName(keyed_new.select(*spec.columns)), classified
 
 
 def fact_rows(sales: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
@@ -141,7 +153,11 @@ class StarSchema:
     def load_members(self, spec: DimensionSpec, members: DataFrame) -> DataFrame:
         """Upsert ``members`` (one row per natural key, with attributes) and publish the result."""
         table = self.dims[spec.name]
-        table.publish(upsert_dimension(spec, members, table.read_or_empty()))
+        result, classified = upsert_dimension(spec, members, table.read_or_empty())
+        try:
+            table.publish(result)
+        finally:
+            classified.unpersist()
         return table.read()
 
     def load_dimension(self, spec: DimensionSpec, silver: DataFrame) -> DataFrame:
