@@ -144,9 +144,15 @@ def _same_sale(left: DataFrame, right: DataFrame) -> Column:
 
 
 def landing_already_stored_of(parsed: DataFrame, bronze: DataFrame) -> DataFrame:
-    """Parsed lines whose Transaction_ID bronze holds: how many copies, and whether one is identical."""
-    copies = bronze.groupBy("Transaction_ID").agg(F.count(F.lit(1)).alias("bronze_copies"))
-    versions = bronze.select(*SALE_COLUMNS).distinct()
+    """Parsed lines whose Transaction_ID bronze holds: how many copies, and whether one is identical.
+
+    Bronze is first cut down to the ids the landing lines carry (a semi-join), so
+    copies are counted and versions deduplicated only for those ids.
+    """
+    wanted = parsed.where(F.col("Transaction_ID").isNotNull()).select("Transaction_ID").distinct()
+    relevant = bronze.join(wanted, "Transaction_ID", "left_semi")
+    copies = relevant.groupBy("Transaction_ID").agg(F.count(F.lit(1)).alias("bronze_copies"))
+    versions = relevant.select(*SALE_COLUMNS).distinct()
     stored = parsed.join(copies, "Transaction_ID")
     identical = (
         stored.alias("l")
