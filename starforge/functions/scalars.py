@@ -44,6 +44,13 @@ def sale_date(year: str | Column = "Year", month: str | Column = "Month", day: s
     return F.when(month_ok, F.when(d.between(F.lit(1), days_in_month), F.make_date(y, m, d)))
 
 
+def utc_wall_clock(ts: str | Column, session_time_zone: str) -> Column:
+    """The timestamp shifted so that formatting it in the session's zone shows its UTC wall-clock time."""
+    if session_time_zone in ("UTC", "Etc/UTC", "Z", "+00:00"):
+        return col_of(ts)
+    return F.to_utc_timestamp(col_of(ts), session_time_zone)
+
+
 def expected_quarter(month: str | Column = "Month") -> Column:
     """Quarter implied by a month in 1-12: (month + 2) div 3."""
     return F.floor((col_of(month).cast("int") + F.lit(2)) / F.lit(3)).cast("int")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starforge.functions.names import coded_value_key, name_match_key, normalise_name
-from starforge.functions.scalars import expected_quarter, sale_date, sku_prefix
+from starforge.functions.scalars import expected_quarter, sale_date, sku_prefix, utc_wall_clock
 from starforge.operators.contract import with_rules
 from starforge.operators.versions import current_sales
 from starforge.schema import BRONZE_COLUMNS, SALE_COLUMNS, SALE_FIELDS
@@ -96,9 +96,10 @@ def bronze_schema_conformance(spark: SparkSession, tables_dir: str) -> DataFrame
     return spark.createDataFrame(schema_conformance(found), schema)
 
 
-def _as_text(c: Column, dt: T.DataType) -> Column:
+def _as_text(c: Column, dt: T.DataType, time_zone: str = "UTC") -> Column:
+    """A value as text: decimals with all scale digits, timestamps as UTC yyyy-MM-dd HH:mm:ss.SSSSSS."""
     if isinstance(dt, T.TimestampType):
-        return F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS")
+        return F.date_format(utc_wall_clock(c, time_zone), "yyyy-MM-dd HH:mm:ss.SSSSSS")
     return c.cast("string")
 
 
@@ -110,11 +111,12 @@ def column_profile_of(df: DataFrame) -> DataFrame:
     twice, which combines map-side instead of expanding the table per column.
     """
     fields = df.schema.fields
+    tz = df.sparkSession.conf.get("spark.sql.session.timeZone")
     stats = df.agg(
         F.count(F.lit(1)).alias("_rows"),
         *[F.count(F.col(f.name)).alias(f"_n{i}") for i, f in enumerate(fields)],
-        *[_as_text(F.min(f.name), f.dataType).alias(f"_lo{i}") for i, f in enumerate(fields)],
-        *[_as_text(F.max(f.name), f.dataType).alias(f"_hi{i}") for i, f in enumerate(fields)],
+        *[_as_text(F.min(f.name), f.dataType, tz).alias(f"_lo{i}") for i, f in enumerate(fields)],
+        *[_as_text(F.max(f.name), f.dataType, tz).alias(f"_hi{i}") for i, f in enumerate(fields)],
     )
     per_column = stats.select(
         F.explode(
@@ -136,7 +138,7 @@ def column_profile_of(df: DataFrame) -> DataFrame:
         F.explode(
             F.array(
                 *[
-                    F.struct(F.lit(f.name).alias("column_name"), _as_text(F.col(f.name), f.dataType).alias("value"))
+                    F.struct(F.lit(f.name).alias("column_name"), _as_text(F.col(f.name), f.dataType, tz).alias("value"))
                     for f in fields
                 ]
             )

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starforge.functions.scalars import sale_date, with_silver_columns
+from starforge.functions.scalars import sale_date, utc_wall_clock, with_silver_columns
 from starforge.operators.contract import with_rules
 from starforge.schema import BRONZE_COLUMNS, BRONZE_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA
 from starforge.session import new_work_dir
@@ -77,7 +77,8 @@ LATE_ALERT_SCHEMA = "Transaction_ID string, Copy_Run_ID bigint, sale_date date,
 def late_sales(stream: DataFrame, lag_days: int = 7) -> DataFrame:
     """Rows whose sale date lies more than ``lag_days`` calendar days before their UTC ingest date."""
     dated = stream.withColumn("sale_date", sale_date()).where(F.col("sale_date").isNotNull())
-    lag = F.datediff(F.to_date("Ingested_At"), F.col("sale_date"))
+    tz = stream.sparkSession.conf.get("spark.sql.session.timeZone")
+    lag = F.datediff(F.to_date(utc_wall_clock("Ingested_At", tz)), F.col("sale_date"))
     return dated.withColumn("lag_days", lag.cast("int")).where(F.col("lag_days") > lag_days).select(
         "Transaction_ID", "Copy_Run_ID", "sale_date", "Ingested_At", "lag_days"
     )

@@ -83,3 +83,13 @@ def test_store_name_history_across_chunks(spark):
         ("S1", 4, "North", "T0075", "T0099", 25, True),
         ("S2", 1, "Solo", "T9999", "T9999", 1, True),
     ]
+
+
+def test_column_profile_renders_timestamps_in_utc(spark, odd):
+    utc = {r.column_name: (r.min_value, r.max_value) for r in quality.column_profile(spark, odd).collect()}
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        other = {r.column_name: (r.min_value, r.max_value) for r in quality.column_profile(spark, odd).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert other == utc
