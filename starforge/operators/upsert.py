@@ -1,8 +1,10 @@
 """Type 1 upserts (overwrite in place) as DataFrame operations.
 
 A match takes every source value, nulls included; other source rows are
-inserted; target rows with no match stay.  Without a transactional table format
-the result is a new table, published atomically by the caller.
+inserted; target rows with no match stay.  Sources hold one row per merge key
+(every caller builds them with a grouping on the key), so no target row can be
+matched twice.  Without a transactional table format the result is a new table,
+published atomically by the caller.
 """
 
 from __future__ import annotations
@@ -13,17 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def require_unique_keys(source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Fail when the source repeats a merge key, which would insert or match twice.
-
-    Returns the source unchanged; the check runs as a separate aggregate job.
-    """
-    repeated = source.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-    if not repeated.isEmpty():
-        raise ValueError(f"upsert source repeats merge keys {list(keys)}")
-    return source
-
-
 def upsert(target: DataFrame, source: DataFrame, key: str | Sequence[str]) -> DataFrame:
     """Upsert on equal keys: target rows without a match in ``source``, plus every source row."""
     keys = [key] if isinstance(key, str) else list(key)

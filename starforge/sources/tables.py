@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starforge.schema import BRONZE_COLUMNS, SALE_SCHEMA
@@ -129,12 +128,3 @@ def ingest_csv(spark: SparkSession, path: str, schema: T.StructType = SALE_SCHEM
         .option("enforceSchema", False)
         .csv(path)
     )
-
-
-def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
-def cast_to_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Select the schema's columns in order, cast to its types."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starforge.operators.contract import SALES_CONTRACT, enforce_contract, with_rules
 from starforge.operators.keys import assign_surrogate_keys
 from starforge.plans.incremental import IncrementalLoad, new_warehouse, watermark_advance
-from starforge.schema import BRONZE_SCHEMA, SALE_COLUMNS, SALE_SCHEMA
+from starforge.schema import BRONZE_SCHEMA, SALE_SCHEMA
 
 # made-up sales: two batches that exercise a repeated store, zero units, new members and a rename
 SCENARIO = [
