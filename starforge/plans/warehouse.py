@@ -123,15 +123,17 @@ def upsert_dimension(spec: DimensionSpec, members: DataFrame, current: DataFrame
     return stored.unionByName(keyed_new.select(*spec.columns)), classified
 
 
-def fact_rows(sales: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+def fact_rows(sales: DataFrame, dims: dict[str, DataFrame], one_row_per_sale: bool = False) -> DataFrame:
     """One fact row per current sale: its measures and the four looked-up surrogate keys.
 
     Each lookup is a left join, so a sale whose natural key is null or unknown keeps
-    a null key.  Small dimensions are broadcast by adaptive execution when their
-    measured size allows; the transaction dimension, as large as the fact, is
-    joined by shuffle.
+    a null key.  Dimensions small enough by the planner's size check are
+    broadcast; the transaction dimension, as large as the fact, is joined by
+    shuffle.  ``one_row_per_sale`` skips the reduction to current versions when
+    the input already holds one row per Transaction_ID (a validated batch).
     """
-    cur = current_sales(sales, ["Product_SKU", "Store_ID", "Vendor_ID", "Revenue", "Units_Sold"])
+    measures = ["Transaction_ID", "Product_SKU", "Store_ID", "Vendor_ID", "Revenue", "Units_Sold"]
+    cur = sales.select(*measures) if one_row_per_sale else current_sales(sales, measures[1:])
     joined = cur
     for spec in (DIM_PRODUCT, DIM_STORE, DIM_VENDOR, DIM_TRANSACTION):
         joined = joined.join(dims[spec.name].select(spec.natural_key, spec.key), spec.natural_key, "left")
@@ -175,10 +177,10 @@ class StarSchema:
             for future in [pool.submit(self.load_dimension, spec, silver) for spec in DIMENSIONS]:
                 future.result()
 
-    def load_fact(self, silver: DataFrame) -> DataFrame:
+    def load_fact(self, silver: DataFrame, one_row_per_sale: bool = False) -> DataFrame:
         """Create the fact on the first load; upsert on the four keys, null-safely, afterwards."""
         dims = {spec.name: self.dimension(spec) for spec in DIMENSIONS}
-        source = fact_rows(silver, dims)
+        source = fact_rows(silver, dims, one_row_per_sale)
         current = self.fact.read()
         result = source if current is None else upsert_null_safe(current, source, list(FACT_KEYS))
         self.fact.publish(result)
