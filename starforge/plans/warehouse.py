@@ -117,9 +117,12 @@ def upsert_dimension(spec: DimensionSpec, members: DataFrame, current: DataFrame
     and the persisted frame, to release once the result is written.
     """
     classified = classify_members(spec, members, current).persist()
+    stored = classified.where(F.col(spec.key).isNotNull()).select(*spec.columns)
     new = classified.where(F.col(spec.key).isNull()).drop(spec.key)
+    if new.isEmpty():
+        # most loads bring no new members to the small dimensions: nothing to number
+        return stored, classified
     keyed_new = assign_surrogate_keys(new, spec.natural_key, spec.key, after=max_key(current, spec.key))
-    stored = classified.where(F.col(spec.key).isNotNull())
     return stored.unionByName(keyed_new.select(*spec.columns)), classified
 
 
