@@ -43,6 +43,19 @@ def _run(writer, name: str) -> None:
     query.awaitTermination()
 
 
+def _to_files(stream: DataFrame, checkpoint: str, path: str, name: str, partition_by: str | None = None) -> None:
+    """Append a stream to a Parquet folder with Spark's exactly-once file sink."""
+    writer = stream.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    _run(writer.option("path", path), name)
+
+
+def _to_batches(stream: DataFrame, checkpoint: str, sink, name: str, mode: str = "append") -> None:
+    """Hand each micro-batch to ``sink(batch, batch_id)``."""
+    _run(stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(sink), name)
+
+
 class StreamRun:
     """Locations of one streaming job: its checkpoint and its output."""
 
@@ -59,7 +72,7 @@ class StreamRun:
 def stream_silver(stream: DataFrame, run: StreamRun) -> DataFrame:
     """Append every bronze row with the derived silver columns; the file sink writes each row once."""
     silver = with_silver_columns(stream.select(*BRONZE_COLUMNS)).select(*SILVER_COLUMNS)
-    _run(silver.writeStream.format("parquet").option("checkpointLocation", run.checkpoint).outputMode("append").option("path", run.output), "bronze_to_silver")
+    _to_files(silver, run.checkpoint, run.output, "bronze_to_silver")
     return run.spark.read.schema(SILVER_SCHEMA).parquet(run.output).select(*SILVER_COLUMNS)
 
 
@@ -87,7 +100,7 @@ def late_sales(stream: DataFrame, lag_days: int = 7) -> DataFrame:
 def stream_late_sales_alerts(spark: SparkSession, tables_dir: str, root: str | None = None, lag_days: int = 7) -> DataFrame:
     run = StreamRun(spark, root, "late_alerts")
     alerts = late_sales(read_bronze_stream(spark, tables_dir), lag_days)
-    _run(alerts.writeStream.format("parquet").option("checkpointLocation", run.checkpoint).option("path", run.output), "late_sales_alerts")
+    _to_files(alerts, run.checkpoint, run.output, "late_sales_alerts")
     return spark.read.schema(LATE_ALERT_SCHEMA).parquet(run.output)
 
 
@@ -144,7 +157,7 @@ def stream_dedup_transactions(spark: SparkSession, tables_dir: str, root: str |
     run = StreamRun(spark, root, "dedup")
     table = BatchFolderTable(spark, run.output, BRONZE_SCHEMA)
     stream = read_bronze_stream(spark, tables_dir, max_files_per_trigger=max_files_per_trigger).select(*BRONZE_COLUMNS)
-    _run(stream.writeStream.option("checkpointLocation", run.checkpoint).foreachBatch(_dedup_sink(table)), "dedup_transactions")
+    _to_batches(stream, run.checkpoint, _dedup_sink(table), "dedup_transactions")
     return table.read()
 
 
@@ -195,7 +208,7 @@ def stream_contract_quarantine(spark: SparkSession, tables_dir: str, root: str |
     run = StreamRun(spark, root, "contract_stream")
     table = BatchFolderTable(spark, run.output, CHECKED_STREAM_SCHEMA)
     stream = read_bronze_stream(spark, tables_dir, max_files_per_trigger=max_files_per_trigger)
-    _run(stream.writeStream.option("checkpointLocation", run.checkpoint).foreachBatch(_contract_sink(table)), "contract_quarantine")
+    _to_batches(stream, run.checkpoint, _contract_sink(table), "contract_quarantine")
     written = table.read()
     return written.where(F.col("status") == "quarantine").select("Transaction_ID", "Copy_Run_ID", "Ingested_At", "rules")
 
@@ -257,7 +270,7 @@ def stream_hourly_ingest_revenue(spark: SparkSession, tables_dir: str, root: str
     run = StreamRun(spark, root, "hourly_ingest")
     table = SnapshotTable(spark, run.output)
     query = hourly_ingest(read_bronze_stream(spark, tables_dir))
-    _run(query.writeStream.outputMode("update").option("checkpointLocation", run.checkpoint).foreachBatch(_merge_updates(table, ["window_start"])), "hourly_ingest_revenue")
+    _to_batches(query, run.checkpoint, _merge_updates(table, ["window_start"]), "hourly_ingest_revenue", "update")
     return table.read()
 
 
@@ -275,7 +288,7 @@ def stream_store_units_running(spark: SparkSession, tables_dir: str, root: str |
     run = StreamRun(spark, root, "store_running")
     table = SnapshotTable(spark, run.output)
     query = store_running_totals(read_bronze_stream(spark, tables_dir))
-    _run(query.writeStream.outputMode("update").option("checkpointLocation", run.checkpoint).foreachBatch(_merge_updates(table, ["Store_ID"])), "store_units_running")
+    _to_batches(query, run.checkpoint, _merge_updates(table, ["Store_ID"]), "store_units_running", "update")
     return table.read()
 
 
@@ -304,5 +317,5 @@ def stream_daily_revenue_watermark(
     """Closed days of revenue by sale date, appended to a Parquet folder as each day closes."""
     run = StreamRun(spark, root, "daily_revenue")
     query = daily_revenue_closed(read_bronze_stream(spark, tables_dir), lateness)
-    _run(query.writeStream.format("parquet").outputMode("append").option("checkpointLocation", run.checkpoint).option("path", run.output), "daily_revenue_watermark")
+    _to_files(query, run.checkpoint, run.output, "daily_revenue_watermark")
     return spark.read.schema("sale_date date, sales bigint, revenue decimal(20,2), units bigint").parquet(run.output)
