@@ -147,11 +147,10 @@ def discount_units_regression_of(cur: DataFrame) -> DataFrame:
     cxy = (n * F.col("sxy") - F.col("sx") * F.col("sy")).cast(big)
     cyy = (n * F.col("syy") - F.col("sy") * F.col("sy")).cast(big)
     slope_per_thousandth = F.when(cxx != 0, cxy.cast("double") / cxx.cast("double"))
-    mean_y = F.col("sy").cast("double") / F.col("n").cast("double")
-    intercept = F.when(
-        cxx != 0, (F.col("sy").cast("double") - slope_per_thousandth * F.col("sx").cast("double")) / F.col("n").cast("double")
-    ).otherwise(mean_y)
-    r2 = F.when((cxx != 0) & (cyy != 0), (cxy.cast("double") * cxy.cast("double")) / (cxx.cast("double") * cyy.cast("double")))
+    sx, sy, count = (F.col(c).cast("double") for c in ("sx", "sy", "n"))
+    intercept = F.when(cxx != 0, (sy - slope_per_thousandth * sx) / count).otherwise(sy / count)
+    dxy, dxx, dyy = (c.cast("double") for c in (cxy, cxx, cyy))
+    r2 = F.when((cxx != 0) & (cyy != 0), (dxy * dxy) / (dxx * dyy))
     return sums.select(
         "Category",
         F.col("n").cast("long").alias("n"),
@@ -203,7 +202,7 @@ def channel_propensity(cur: DataFrame, score_year: int = 2024) -> DataFrame:
 
 
 def channel_propensity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    cols = ["Sales_Channel", "Year", "Customer_Segment", "Category", "Store_ID", "Product_Brand", "Discount_Applied", "Month"]
+    cols = ["Sales_Channel", "Year", *PROPENSITY_CATEGORICAL, "Discount_Applied"]
     return channel_propensity(current_sales(read_bronze(spark, tables_dir), cols))
 
 
@@ -230,8 +229,9 @@ def monthly_units_forecast_of(cur: DataFrame, horizon: int = 3) -> DataFrame:
     without sales count as zero between its first and last month).  The seasonal
     index of a calendar month is the category's chain-wide actual units in that
     month over the units its trend lines predict, so sparse stores borrow
-    seasonality from the whole chain and a pure trend gets an index of one.  Forecasts are floored at zero.  Everything is grouped
-    aggregates: each (store, category) series is a handful of sums.
+    seasonality from the whole chain and a pure trend gets an index of one.
+    Forecasts are floored at zero.  Everything is grouped aggregates: each
+    (store, category) series is a handful of sums.
     """
     history = monthly_units_history(cur)
     last_t = history.agg(F.max("t")).scalar()
@@ -254,14 +254,20 @@ def monthly_units_forecast_of(cur: DataFrame, horizon: int = 3) -> DataFrame:
     cxx = n * stt - st * st
     slope = F.when(cxx > 0, (n * F.col("sty") - st * F.col("sy")) / cxx).otherwise(F.lit(0.0))
     intercept = (F.col("sy") - slope * st) / n
-    lines = span.select("Store_ID", "Category", slope.alias("slope"), intercept.alias("intercept"), n.alias("history_months"))
+    lines = span.select(
+        "Store_ID", "Category", slope.alias("slope"), intercept.alias("intercept"), n.alias("history_months")
+    )
     fitted = history.join(lines, ["Store_ID", "Category"]).withColumn(
         "_fit", F.greatest(F.lit(0.0), F.col("intercept") + F.col("slope") * F.col("t"))
     )
     seasonal = (
         fitted.groupBy("Category", "Month")
         .agg(F.sum("units").cast("double").alias("_actual"), F.sum("_fit").alias("_trend"))
-        .select("Category", "Month", F.when(F.col("_trend") > 0, F.col("_actual") / F.col("_trend")).alias("seasonal_index"))
+        .select(
+            "Category",
+            "Month",
+            F.when(F.col("_trend") > 0, F.col("_actual") / F.col("_trend")).alias("seasonal_index"),
+        )
     )
     steps = F.explode(F.array(*[F.lit(h) for h in range(1, horizon + 1)])).alias("_h")
     ahead = (
