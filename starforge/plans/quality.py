@@ -182,7 +182,10 @@ def duplicate_transactions_of(bronze: DataFrame) -> DataFrame:
     """
     others = [c for c in SALE_COLUMNS if c != "Transaction_ID"]
     repeated = (
-        bronze.groupBy("Transaction_ID").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("Transaction_ID")
+        bronze.groupBy("Transaction_ID")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > 1)
+        .select("Transaction_ID")
     )
     copies = bronze.join(repeated, "Transaction_ID", "left_semi")
     n = F.count(F.lit(1))
@@ -229,7 +232,11 @@ def standardize_values_of(bronze: DataFrame) -> DataFrame:
     """
     counted = (
         bronze.select(
-            F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value")) for c in STANDARDISED_COLUMNS])).alias("v")
+            F.explode(
+                F.array(
+                    *[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value")) for c in STANDARDISED_COLUMNS]
+                )
+            ).alias("v")
         )
         .select("v.*")
         .where(F.col("raw_value").isNotNull())
@@ -238,7 +245,8 @@ def standardize_values_of(bronze: DataFrame) -> DataFrame:
         .withColumn("_key", coded_value_key("raw_value"))
     )
     by_frequency = Window.partitionBy("column_name", "_key").orderBy(F.col("rows").desc(), F.col("raw_value").asc())
-    most_frequent = F.first("raw_value").over(by_frequency.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    whole_group = by_frequency.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    most_frequent = F.first("raw_value").over(whole_group)
     channel = (
         F.when(F.col("_key") == "online", F.lit("Online")).when(F.col("_key") == "instore", F.lit("In-Store"))
     )

@@ -75,7 +75,9 @@ class DimensionSpec:
         return [self.natural_key, *self.attributes, self.key]
 
 
-DIM_PRODUCT = DimensionSpec("dim_product", "Product_SKU", "dim_product_key", ("Product_Category_Code",), _product_members)
+DIM_PRODUCT = DimensionSpec(
+    "dim_product", "Product_SKU", "dim_product_key", ("Product_Category_Code",), _product_members
+)
 DIM_STORE = DimensionSpec("dim_store", "Store_ID", "dim_store_key", ("StoreName",), _store_members)
 DIM_VENDOR = DimensionSpec("dim_vendor", "Vendor_ID", "dim_vendor_key", (), _vendor_members)
 DIM_TRANSACTION = DimensionSpec("dim_transaction", "Transaction_ID", "dim_transaction_key", (), _transaction_members)
@@ -267,7 +269,12 @@ def gold_star_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fact_orphan_keys_of(fact: DataFrame, dim_transaction: DataFrame) -> DataFrame:
     """Fact rows with a null surrogate key, naming the dimensions that lack one."""
-    labels = {"dim_product_key": "product", "dim_store_key": "store", "dim_transaction_key": "transaction", "dim_vendor_key": "vendor"}
+    labels = {
+        "dim_product_key": "product",
+        "dim_store_key": "store",
+        "dim_transaction_key": "transaction",
+        "dim_vendor_key": "vendor",
+    }
     missing = F.array_compact(F.array(*[F.when(F.col(k).isNull(), F.lit(v)) for k, v in labels.items()]))
     return (
         fact.withColumn("missing", missing)
