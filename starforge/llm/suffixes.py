@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm.common import documents, minimisers, stored, window_codes, word_codes
+from starforge.llm.common import documents, minimisers, sorted_groups, stored, window_codes, word_codes
 
 MIN_WORDS = 50
 WINDOW = 24
@@ -65,30 +65,27 @@ def _suffixes(placed: DataFrame) -> DataFrame:
     return placed.mapInArrow(cut, _SUFFIX)
 
 
-def _common(words: np.ndarray) -> np.ndarray:
-    """For each row and the next, how many of their first words are equal, up to a text's end."""
-    differ = (words[1:] != words[:-1]) | (words[1:] == 0)
-    return np.where(differ.any(axis=1), differ.argmax(axis=1), words.shape[1])
+def _common(one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    """For each two rows, how many of their first words are equal, up to a text's end."""
+    differ = (one != two) | (one == 0)
+    return np.where(differ.any(axis=1), differ.argmax(axis=1), one.shape[1])
 
 
 def _compare(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Matches of neighbouring suffixes, and the partition's first and last suffix, whose other neighbours are elsewhere."""
     ends: list[pa.Table] = []
-    for part in parts:
-        if not part.num_rows:
-            continue
-        table = pa.Table.from_batches([part])
-        table = pa.concat_tables([ends[-1], table]) if ends else table
+    for table in sorted_groups(parts, ["key"]):
         ends = [ends[0] if ends else table.slice(0, 1), table.slice(table.num_rows - 1)]
         keys, ids, at = (table.column(name).to_numpy() for name in ("key", "doc_id", "at"))
-        same = np.flatnonzero(keys[1:] == keys[:-1])
-        if len(same):
-            word_rows = lambda name: np.frombuffer(b"".join(table.column(name).to_pylist()), ">u4").reshape(-1, WINDOW)
-            right, left = (_common(word_rows(name))[same] for name in ("right", "left"))
-            long = left + PREFIX + right >= MIN_WORDS
-            same, right, left = same[long], right[long], left[long]
-            for own, other in ((same, same + 1), (same + 1, same)):
-                yield _rows(start=at[own] - left, end=at[own] + PREFIX + right, doc_id=ids[own], other_id=ids[other])
+        right, left = (np.frombuffer(b"".join(table.column(name).to_pylist()), ">u4").reshape(-1, WINDOW) for name in ("right", "left"))
+        whole = [words.view(f"S{4 * WINDOW}").ravel() for words in (right, left)]
+        for order in (np.arange(len(keys)), np.lexsort((*whole, keys))):
+            pairs = np.flatnonzero(keys[order[1:]] == keys[order[:-1]])
+            one, two = order[pairs], order[pairs + 1]
+            after, before = _common(right[one], right[two]), _common(left[one], left[two])
+            long = before + PREFIX + after >= MIN_WORDS
+            for own, other in ((one[long], two[long]), (two[long], one[long])):
+                yield _rows(start=at[own] - before[long], end=at[own] + PREFIX + after[long], doc_id=ids[own], other_id=ids[other])
     for edge in ends:
         yield _rows(**{name: edge.column(name).combine_chunks() for name in _COLUMNS})
 
@@ -113,14 +110,6 @@ def _merged(spans: Column) -> Column:
     return F.aggregate(F.array_sort(spans), none, add)
 
 
-def _matches(suffixes: DataFrame, order: list[str]) -> DataFrame:
-    """Matches of the suffixes that are neighbours in ``order``."""
-    ordered = suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
-    found = stored(ordered.mapInArrow(_compare, _MATCH))
-    edges = found.filter("start IS NULL").select(*_COLUMNS).coalesce(1)  # two rows for each partition
-    return found.union(edges.sortWithinPartitions(*order).mapInArrow(_compare, _MATCH)).filter("start IS NOT NULL")
-
-
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_repeated`` words, ``spans`` of words and one ``other_id`` for each text with a repeated passage.
 
@@ -133,10 +122,10 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     starts = _starts(texts)
     shared = starts.groupBy("key").count().filter("count > 1").select("key")
     places = starts.join(shared, "key").groupBy("doc_id").agg(F.sort_array(F.collect_set("at")).alias("places"))
-    suffixes = stored(_suffixes(texts.join(places, "doc_id")))
-    matches = _matches(suffixes, ["key", "right", "left", "doc_id", "at"]).union(
-        _matches(suffixes, ["key", "left", "right", "doc_id", "at"])
-    )
+    ordered = _suffixes(texts.join(places, "doc_id")).repartitionByRange(*_COLUMNS).sortWithinPartitions(*_COLUMNS)
+    found = stored(ordered.mapInArrow(_compare, _MATCH))
+    edges = found.filter("start IS NULL").select(*_COLUMNS).coalesce(1)  # two rows for each partition
+    matches = found.union(edges.sortWithinPartitions(*_COLUMNS).mapInArrow(_compare, _MATCH)).filter("start IS NOT NULL")
     spans = matches.groupBy("doc_id", "start", "end").agg(F.min("other_id").alias("other_id"))
     by_text = spans.groupBy("doc_id").agg(_merged(F.collect_list(F.struct("start", "end"))).alias("spans"), F.min("other_id").alias("other_id"))
     words = F.aggregate("spans", F.lit(0), lambda total, span: total + span["end"] - span["start"])
