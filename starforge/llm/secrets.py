@@ -30,6 +30,7 @@ RANDOM = "random"
 TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
 SAMPLE_DOCUMENTS = 4_000
 MIN_RATIO = 0.5
+PRIOR = 5
 REPLACEMENT = "[secret]"
 _KINDS = [*KNOWN_FORMS, RANDOM]
 _SPANS = "array<struct<start:int,kind:int,end:int>>"
@@ -64,8 +65,8 @@ def train(samples: DataFrame) -> list[float]:
     """Log-likelihood ratios of character pairs, learned from ``token`` and ``is_random``.
 
     Position ``128 * first + second`` holds the logarithm of how much likelier the second
-    character follows the first in random strings than in ordinary words, each pair
-    counted once more than seen.  Only ASCII pairs count; without samples all ratios
+    character follows the first in random strings than in ordinary words.  Where few pairs
+    were seen, the second character's own frequency counts as ``PRIOR`` more.  Only ASCII pairs count; without samples all ratios
     are zero.  The result has 16,384 numbers whatever the input.
     """
     pairs = samples.filter("length(token) > 1").select(
@@ -77,12 +78,19 @@ def train(samples: DataFrame) -> list[float]:
     )
     seen = {row["pair"]: (row["random"], row["ordinary"]) for row in counts.collect()}  # at most 94 * 94 pairs
     symbols = sorted({c for pair in seen for c in pair})
+    chances = []
+    for k in (0, 1):
+        after = {a: {b: seen.get(a + b, (0, 0))[k] for b in symbols} for a in symbols}
+        often = {b: sum(after[a][b] for a in symbols) + 1 for b in symbols}
+        total = sum(often.values())
+        chances.append(
+            lambda a, b, after=after, often=often, total=total: (after[a][b] + PRIOR * often[b] / total)
+            / (sum(after[a].values()) + PRIOR)
+        )
     ratios = [0.0] * (128 * 128)
     for a in symbols:
-        after = [seen.get(a + b, (0, 0)) for b in symbols]
-        totals = [sum(pair[k] for pair in after) + len(symbols) for k in (0, 1)]
-        for b, (random, ordinary) in zip(symbols, after, strict=True):
-            ratios[128 * ord(a) + ord(b)] = log((random + 1) / totals[0]) - log((ordinary + 1) / totals[1])
+        for b in symbols:
+            ratios[128 * ord(a) + ord(b)] = log(chances[0](a, b)) - log(chances[1](a, b))
     return ratios
 
 
