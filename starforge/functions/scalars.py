@@ -78,14 +78,14 @@ def value_match_key(text: str | Column) -> Column:
 
 
 # An integer literal: an optional minus sign and digits, nothing else.
-INTEGER_LITERAL = r"^-?[0-9]+$"
+INTEGER_LITERAL = r"\A-?[0-9]+\z"
 
 
 def decimal_literal(scale: int) -> str:
     """A decimal literal: optional minus, digits, optionally a point and 1..scale digits."""
     if scale == 0:
         return INTEGER_LITERAL
-    return rf"^-?[0-9]+(\.[0-9]{{1,{scale}}})?$"
+    return rf"\A-?[0-9]+(\.[0-9]{{1,{scale}}})?\z"
 
 
 def parse_exact(text: str | Column, data_type: T.DataType) -> Column:

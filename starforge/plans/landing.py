@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starforge.functions.scalars import parse_exact
-from starforge.operators.upsert import upsert
+from starforge.operators.upsert import upsert_null_safe
 from starforge.operators.versions import current_sales
 from starforge.schema import SALE_COLUMNS, SALE_FIELDS
 from starforge.session import new_work_dir
@@ -181,9 +181,14 @@ def latest_line_per_sale(parsed: DataFrame) -> DataFrame:
 
 
 def merge_landing_into_sales(target: DataFrame, parsed: DataFrame) -> DataFrame:
-    """Type 1 merge by Transaction_ID: source ids take every source value, other target rows stay."""
+    """Type 1 merge by Transaction_ID: source ids take every source value, other target rows stay.
+
+    A line without an id replaces the stored row without one, so that a rerun changes
+    nothing; rows from earlier merges keep their ``from_landing`` mark.
+    """
+    marked = target if "from_landing" in target.columns else target.withColumn("from_landing", F.lit(False))
     source = latest_line_per_sale(parsed).withColumn("from_landing", F.lit(True))
-    return upsert(target.select(*SALE_COLUMNS).withColumn("from_landing", F.lit(False)), source, "Transaction_ID")
+    return upsert_null_safe(marked.select(*SALE_COLUMNS, "from_landing"), source, ["Transaction_ID"])
 
 
 def landing_upsert_into_sales(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:

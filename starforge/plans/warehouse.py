@@ -26,7 +26,7 @@ from starforge.operators.versions import current_sales
 from starforge.plans.silver import silver_sales
 from starforge.session import checkpoint_root, new_work_dir
 from starforge.sources.snapshots import SnapshotTable
-from starforge.sources.tables import read_bronze, spread
+from starforge.sources.tables import read_bronze
 
 
 def _product_members(silver: DataFrame) -> DataFrame:
@@ -204,8 +204,8 @@ def build_star(spark: SparkSession, silver: DataFrame, root: str | None = None)
 
 
 def _silver_of(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Silver derived from all of bronze, spread over the task slots for the several jobs reading it."""
-    return silver_sales(spread(read_bronze(spark, tables_dir)))
+    """Silver derived from all of bronze."""
+    return silver_sales(read_bronze(spark, tables_dir))
 
 
 def _dimension_job(spec: DimensionSpec):

@@ -61,22 +61,25 @@ class SnapshotTable:
         self.schema = schema
         self._fs = _FileSystem(spark, self.root)
 
-    def _numbers(self, complete_only: bool) -> list[int]:
-        numbers = []
-        for name in self._fs.children():
-            if not name.startswith(SNAPSHOT_PREFIX):
-                continue
-            if complete_only and not self._fs.exists(f"{name}/{SUCCESS_MARKER}"):
-                continue
-            numbers.append(int(name[len(SNAPSHOT_PREFIX):]))
-        return sorted(numbers)
+    def _numbers(self) -> list[int]:
+        names = self._fs.children()
+        return sorted(int(name.removeprefix(SNAPSHOT_PREFIX)) for name in names if name.startswith(SNAPSHOT_PREFIX))
 
     def _folder(self, number: int) -> str:
         return f"{self.root}/{SNAPSHOT_PREFIX}{number:06d}"
 
+    def current_number(self) -> int | None:
+        """Number of the newest complete snapshot."""
+        complete = lambda number: self._fs.exists(f"{SNAPSHOT_PREFIX}{number:06d}/{SUCCESS_MARKER}")
+        return next(filter(complete, reversed(self._numbers())), None)
+
     def current_path(self) -> str | None:
-        complete = self._numbers(complete_only=True)
-        return self._folder(complete[-1]) if complete else None
+        number = self.current_number()
+        return None if number is None else self._folder(number)
+
+    def read_number(self, number: int) -> DataFrame:
+        """An earlier snapshot."""
+        return self.spark.read.parquet(self._folder(number))
 
     def exists(self) -> bool:
         return self.current_path() is not None
@@ -102,7 +105,7 @@ class SnapshotTable:
         """Write ``df`` as the next snapshot; readers switch to it only once it is complete."""
         if self.schema is not None:
             df = df.select(*self.schema.fieldNames())
-        every = self._numbers(complete_only=False)
+        every = self._numbers()
         folder = self._folder((every[-1] + 1) if every else 1)
         df.write.mode("errorifexists").parquet(folder)
         return folder

@@ -24,23 +24,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return scan_parquet(spark, table_path(tables_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an under-partitioned input over all task slots.
-
-    A large file written as one row group is read by a single task, and so is
-    everything before the first shuffle.  When a scan has fewer partitions than
-    the cluster has task slots, rows are dealt round-robin over the slots: even
-    however skewed the values, and deterministic after a lost executor because
-    Spark sorts each input partition before dealing.  Filters and column pruning
-    still reach the Parquet scan beneath it.  Inputs that already split into
-    enough partitions are returned unchanged.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
-        return df
-    return df.repartition(slots)
-
-
 def read_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The bronze sales table with its 19 columns in their stored types."""
     return read_table(spark, tables_dir, "bronze_sales").select(*BRONZE_COLUMNS)

@@ -22,20 +22,15 @@ from starforge.operators.contract import with_rules
 from starforge.schema import BRONZE_COLUMNS, BRONZE_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA
 from starforge.session import new_work_dir
 from starforge.sources.snapshots import BatchFolderTable, SnapshotTable
+from starforge.sources.tables import table_path
 
-BRONZE_FILES = "bronze_sales*.parquet"
-
-
-def read_bronze_stream(
-    spark: SparkSession, source_dir: str, file_glob: str | None = BRONZE_FILES, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """Bronze as a stream of the Parquet files arriving in ``source_dir`` (read with the declared schema)."""
+def read_bronze_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The bronze table as a stream of its files, whether it is one file or a folder that files arrive in."""
     reader = spark.readStream.schema(BRONZE_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    # a pattern that matches the table alone: a stream takes a plain path for a folder
+    return reader.parquet(table_path(tables_dir, "bronze_sale[s]"))
 
 
 def _run(writer, name: str) -> None:
@@ -298,7 +293,7 @@ def daily_revenue_closed(stream: DataFrame, lateness: str = "3 days") -> DataFra
     The event time is the sale date (midnight UTC); rows arriving after their day
     has closed are dropped by the watermark.
     """
-    dated = stream.withColumn("_sale_ts", F.to_timestamp(sale_date())).where(F.col("_sale_ts").isNotNull())
+    dated = stream.withColumn("_sale_ts", F.timestamp_seconds(F.unix_date(sale_date()) * 86400)).where(F.col("_sale_ts").isNotNull())
     return (
         dated.withWatermark("_sale_ts", lateness)
         .groupBy(F.window("_sale_ts", "1 day"))
@@ -307,7 +302,7 @@ def daily_revenue_closed(stream: DataFrame, lateness: str = "3 days") -> DataFra
             F.sum("Revenue").cast("decimal(20,2)").alias("revenue"),
             F.sum("Units_Sold").cast("long").alias("units"),
         )
-        .select(F.to_date("window.start").alias("sale_date"), "sales", "revenue", "units")
+        .select(F.date_from_unix_date((F.unix_seconds("window.start") / 86400).cast("int")).alias("sale_date"), "sales", "revenue", "units")
     )
 
 

@@ -50,3 +50,15 @@ def test_strict_literals(spark):
     kept = {r.line_no: r.Revenue for r in parsed.collect()}
     assert set(kept) == {0, 1, 2}
     assert str(kept[0]) == "94999.00" and str(kept[2]) == "-1.00"
+
+
+def test_merge_repeats_without_change_and_keeps_marks(spark):
+    # made-up lines: one without an id, and one number with a line break behind it
+    rows = [dict(source_file="f", line_no=1, **_line(Transaction_ID=None)), dict(source_file="f", line_no=2, **_line()),
+            dict(source_file="f", line_no=3, **_line(Transaction_ID="T2", Units_Sold="2\n"))]
+    parsed, rejected = landing.parse_landing(spark.createDataFrame(rows, landing.LANDING_SCHEMA))
+    assert [r.failed_column for r in rejected.collect()] == ["Units_Sold"]
+    once = landing.merge_landing_into_sales(parsed.select(*landing.SALE_COLUMNS).limit(0), parsed)
+    again = landing.merge_landing_into_sales(once, parsed.where("Transaction_ID = 'T1'"))
+    assert once.count() == again.count() == 2 and again.where("from_landing").count() == 2
+    assert landing.merge_landing_into_sales(once, parsed).count() == 2

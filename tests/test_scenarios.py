@@ -87,10 +87,10 @@ def test_two_batches_with_rename_and_replay(spark):
 def _text_row(**changes):
     # made-up sale as it would arrive from a CSV, every field as text
     row = {
-        "Store_ID": "ST0001", "Vendor_ID": "VND0001", "Product_SKU": "APL-IPH15", "Revenue": "94999",
-        "Units_Sold": "1", "Transaction_ID": "TXN000051", "Day": "18", "Month": "7", "Year": "2024",
-        "Quarter": "3", "StoreName": "Main Street", "VendorName": "Partner", "Category": "Smartphones",
-        "Product_Brand": "Brand", "Discount_Applied": "0.03", "Customer_Segment": "Premium",
+        "Store_ID": "ST0412", "Vendor_ID": "VND0388", "Product_SKU": "QRT-9Z", "Revenue": "612.50",
+        "Units_Sold": "3", "Transaction_ID": "TXN700000101", "Day": "5", "Month": "11", "Year": "2023",
+        "Quarter": "4", "StoreName": "Harbour Arcade", "VendorName": "Lumen Supply", "Category": "Audio",
+        "Product_Brand": "Quarto", "Discount_Applied": "0.125", "Customer_Segment": "Student",
         "Sales_Channel": "Online",
     }
     row.update(changes)
@@ -137,15 +137,15 @@ def test_contract_case_on_text_fields(spark, changes, expected):
 
 
 def test_contract_on_typed_rows_and_repeated_keys(spark):
-    typed = _typed(spark, [_text_row(), _text_row(), _text_row(Transaction_ID="TXN000052", Day="32")])
+    typed = _typed(spark, [_text_row(), _text_row(), _text_row(Transaction_ID="TXN700000102", Day="32")])
     typed = typed.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SALE_SCHEMA.fields])
     valid, violations = enforce_contract(typed, SALES_CONTRACT)
     assert valid.count() == 0
     rules = sorted((r.Transaction_ID, tuple(r.rules)) for r in violations.collect())
-    assert rules == [("TXN000051", ("check_primary_key",)), ("TXN000051", ("check_primary_key",)),
-                     ("TXN000052", ("check_range",))]
-    stored = spark.createDataFrame([("TXN000052",)], "Transaction_ID string")
-    _, with_stored = enforce_contract(typed.where("Transaction_ID = 'TXN000052'"), SALES_CONTRACT, stored)
+    assert rules == [("TXN700000101", ("check_primary_key",)), ("TXN700000101", ("check_primary_key",)),
+                     ("TXN700000102", ("check_range",))]
+    stored = spark.createDataFrame([("TXN700000102",)], "Transaction_ID string")
+    _, with_stored = enforce_contract(typed.where("Transaction_ID = 'TXN700000102'"), SALES_CONTRACT, stored)
     assert with_stored.first()["rules"] == ["check_range", "check_primary_key"]
 
 
@@ -163,3 +163,31 @@ def test_surrogate_keys_dense_ordered_and_partition_independent(spark, keys, par
     got = sorted((r.nk, r.k) for r in assign_surrogate_keys(df, "nk", "k", after).collect())
     expected = sorted(zip(sorted(keys, key=lambda s: s.encode("utf-8")), range(after + 1, after + 1 + len(keys))))
     assert got == expected
+
+
+# ---------------------------------------------------------------- loads that start from a cursor used before
+
+
+def _quarantined(wh):
+    return sorted(row["Transaction_ID"] for row in wh.quarantine().collect())
+
+
+def test_load_after_an_empty_load_takes_new_sales(spark):
+    wh = new_warehouse(spark, "")
+    assert wh.quarantine().columns == [*BRONZE_SCHEMA.fieldNames(), "rules"]
+    IncrementalLoad(wh, _bronze(spark, {1})).run()
+    assert IncrementalLoad(wh, _bronze(spark, {1})).run().first()["rows_extracted"] == 0
+    assert IncrementalLoad(wh, _bronze(spark, {1, 2})).run().first()["rows_extracted"] == 2
+    _check_two_batches(wh)
+
+
+def test_rewind_takes_sales_that_arrived_late(spark):
+    late = (2, "T002B", "S3", "South", "V1", "AB-1", "7.00", 1)
+    broken = {**_sale(2, "T002C", "S3", "South", "V1", "AB-1", "7.00", 1), "Month": 13}
+    rows = lambda *extra: spark.createDataFrame([*(_sale(*r) for r in SCENARIO), *extra], BRONZE_SCHEMA)
+    wh = new_warehouse(spark, "")
+    IncrementalLoad(wh, rows(broken)).run()
+    watermark_advance(wh.cursor, "T001")
+    assert IncrementalLoad(wh, rows(broken, _sale(*late))).run().first()["rows_extracted"] == 6
+    assert wh.star.fact.read().count() == 6 and wh.silver.read().where("Transaction_ID = 'T002B'").count() == 1
+    assert _quarantined(wh) == ["T002C"]

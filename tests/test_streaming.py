@@ -46,8 +46,10 @@ def _split_bronze(odd: str, folder: str, parts: int) -> list[str]:
 
 
 def _arrive(paths, folder):
+    """Move files into the bronze table of ``folder``, which is a folder itself."""
+    os.makedirs(os.path.join(folder, "bronze_sales.parquet"), exist_ok=True)
     for path in paths:
-        os.replace(path, os.path.join(folder, os.path.basename(path)))
+        os.replace(path, os.path.join(folder, "bronze_sales.parquet", os.path.basename(path)))
 
 
 RESTARTABLE = {
@@ -81,7 +83,7 @@ def test_daily_revenue_closes_days_after_watermark(spark, odd, scratch_dir):
     root = os.path.join(scratch_dir, "daily")
     got = {r.sale_date: r for r in jobs.stream_daily_revenue_watermark(spark, source, root, lateness="3 days").collect()}
     assert got, "some days must have closed"
-    bronze = spark.read.parquet(source)
+    bronze = spark.read.parquet(os.path.join(source, "bronze_sales.parquet"))
     from starforge.functions.scalars import sale_date
 
     totals = {

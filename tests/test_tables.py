@@ -4,7 +4,6 @@ import os
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from starforge.schema import BRONZE_SCHEMA, SALE_COLUMNS, SALE_SCHEMA, WATERMARK_SCHEMA
 from starforge.sources import tables
@@ -13,8 +12,8 @@ from starforge.sources.snapshots import BatchFolderTable, SnapshotTable
 # made-up increment file in the source's CSV layout: header, revenue without decimals, no final newline
 CSV = (
     ",".join(SALE_COLUMNS) + "\n"
-    "ST0001,VND0001,APL-IPH15,94999,1,TXN000051,18,7,2024,3,Main Street,Partner,Smartphones,Brand,0.03,Premium,Online\n"
-    "ST0027,VND0047,NOT-11PRO,34999,2,TXN000052,20,7,2024,3,Second Street,Partner Two,Smartphones,Other,0.15,Premium,In-Store"
+    "ST0412,VND0388,QRT-9Z,612.5,3,TXN700000101,5,11,2023,4,Harbour Arcade,Lumen Supply,Audio,Quarto,0.125,Student,Online\n"
+    "ST0077,VND0214,MOS-T4,80,2,TXN700000102,9,2,2023,1,Station Mall,Orchard Trade,Cameras,Mosaic,0,Regular,In-Store"
 )
 
 
@@ -25,14 +24,14 @@ def test_ingest_csv_keeps_types(spark, scratch_dir):
     df = tables.ingest_csv(spark, path)
     assert df.schema == SALE_SCHEMA
     rows = df.orderBy("Transaction_ID").collect()
-    assert rows[0].Revenue == Decimal("94999.00") and rows[0].Discount_Applied == Decimal("0.030")
+    assert rows[0].Revenue == Decimal("612.50") and rows[0].Discount_Applied == Decimal("0.125")
     assert rows[1].Units_Sold == 2 and rows[1].Sales_Channel == "In-Store"
 
 
 def test_ingest_csv_rejects_malformed(spark, scratch_dir):
     path = os.path.join(scratch_dir, "bad.csv")
     with open(path, "w") as f:
-        f.write(CSV.replace(",2,TXN000052", ",abc,TXN000052"))
+        f.write(CSV.replace(",2,TXN700000102", ",abc,TXN700000102"))
     with pytest.raises(Exception):
         tables.ingest_csv(spark, path).collect()
 
@@ -71,11 +70,3 @@ def test_batch_folder_table(spark, scratch_dir, odd):
     assert table.batches() == ["first", "second"] and table.read().count() == 8
     with pytest.raises(Exception):
         table.append(bronze.limit(1), "first")
-
-
-def test_spread_keeps_rows_and_pushdown(spark, odd):
-    df = tables.spread(tables.read_bronze(spark, odd)).where(F.col("Transaction_ID") > "TXN000002000000")
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "GreaterThan(Transaction_ID,TXN000002000000)" in plan
-    plain = tables.read_bronze(spark, odd).where(F.col("Transaction_ID") > "TXN000002000000")
-    assert sorted(map(tuple, df.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
