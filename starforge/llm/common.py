@@ -58,6 +58,13 @@ def word_codes(texts: Iterable[str | None], lower: bool = False) -> list[np.ndar
     return np.split(codes, np.cumsum([len(words) for words in split])[:-1]) if split else []
 
 
+def small_batches(parts: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in short batches, so that only few texts are held as separate words at a time."""
+    for part in parts:
+        for start in range(0, part.num_rows, rows):
+            yield part.slice(start, rows)
+
+
 def window_codes(codes: np.ndarray, width: int) -> np.ndarray:
     """One code for each run of ``width`` consecutive words."""
     n = len(codes) - width + 1

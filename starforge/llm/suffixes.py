@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm.common import documents, minimisers, sorted_groups, stored, window_codes, word_codes
+from starforge.llm.common import documents, minimisers, small_batches, sorted_groups, stored, window_codes, word_codes
 
 MIN_WORDS = 50
 WINDOW = 24
@@ -32,7 +32,7 @@ def _starts(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``at`` and ``key``, the code of the suffix's first words, for each kept suffix."""
 
     def mark(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts:
+        for part in small_batches(parts):
             rows = [(np.empty(0, np.int64),) * 3]
             for doc_id, codes in zip(part.column(0).to_pylist(), word_codes(part.column(1).to_pylist()), strict=True):
                 keys = window_codes(codes, PREFIX)
@@ -49,7 +49,7 @@ def _suffixes(placed: DataFrame) -> DataFrame:
     """The suffixes at ``places``, with the words after their first ones and those before them, nearest first."""
 
     def cut(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts:
+        for part in small_batches(parts):
             rows = []
             for doc_id, codes, places in zip(part.column(0).to_pylist(), word_codes(part.column(1).to_pylist()), part.column(2), strict=True):
                 keys = window_codes(codes, PREFIX).view(np.int64)
