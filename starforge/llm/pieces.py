@@ -23,12 +23,12 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm.common import documents, tokenizer_path
+from starforge.llm.common import documents, small_batches, tokenizer_path
 
 SPACE = "▁"
 MODEL = "piece_bpe_32k.model"
 #: Words remembered by each Python worker, and the longest of them; a rank that no pair has.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 300_000
 SHORT = 40
 NEVER = 1 << 30
 _CHECKED_AT_ONCE = 500
@@ -183,7 +183,7 @@ def encode(docs: DataFrame, model_path: str, end_id: bool = True) -> DataFrame:
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = PieceCodec(model)
         tail = np.array([codec.end] if end_id else [], np.int32)
-        for part in parts:
+        for part in small_batches(parts, _TEXTS_AT_ONCE):
             ids = pa.array([np.append(x, tail) for x in codec.encode(part.column(1).to_pylist())], pa.list_(pa.int32()))
             yield pa.RecordBatch.from_arrays([part.column(0), ids], ["doc_id", "ids"])
 
