@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starforge.functions.scalars import revenue_per_unit, sale_date
+from starforge.operators.medians import exact_medians
 from starforge.operators.versions import current_sales
 from starforge.sources.tables import read_bronze
 
@@ -402,17 +403,15 @@ def priced_sales(cur: DataFrame) -> DataFrame:
 
 
 def price_per_unit_by_sku_report(cur: DataFrame) -> DataFrame:
-    return (
-        priced_sales(cur)
-        .groupBy("Product_SKU")
-        .agg(
-            F.count(F.lit(1)).alias("sales"),
-            F.min("unit_price").alias("min_price"),
-            F.max("unit_price").alias("max_price"),
-            (F.sum("unit_price").cast("double") / F.count(F.lit(1))).alias("mean_price"),
-            F.median(F.col("unit_price").cast("double")).alias("median_price"),
-        )
+    priced = priced_sales(cur)
+    spread = priced.groupBy("Product_SKU").agg(
+        F.count(F.lit(1)).alias("sales"),
+        F.min("unit_price").alias("min_price"),
+        F.max("unit_price").alias("max_price"),
+        (F.sum("unit_price").cast("double") / F.count(F.lit(1))).alias("mean_price"),
     )
+    medians = exact_medians(priced.withColumn("unit_price", F.col("unit_price").cast("double")), "Product_SKU", "unit_price")
+    return spread.join(medians.select("Product_SKU", F.col("median").alias("median_price")), "Product_SKU")
 
 
 def price_per_unit_by_sku(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -422,12 +421,12 @@ def price_per_unit_by_sku(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def price_outliers_report(cur: DataFrame, factor: float = 3.0, min_sales: int = 5) -> DataFrame:
-    priced = priced_sales(cur).withColumn("unit_price", F.col("unit_price").cast("double"))
+    # not the rounded decimal price, which would flag exactly a third of the median
+    priced = priced_sales(cur).withColumn("unit_price", F.col("Revenue").cast("double") / F.col("Units_Sold"))
     medians = (
-        priced.groupBy("Product_SKU")
-        .agg(F.count(F.lit(1)).alias("_n"), F.median("unit_price").alias("median_price"))
-        .where((F.col("_n") >= min_sales) & (F.col("median_price") > 0))
-        .drop("_n")
+        exact_medians(priced, "Product_SKU", "unit_price")
+        .where((F.col("n") >= min_sales) & (F.col("median") > 0))
+        .select("Product_SKU", F.col("median").alias("median_price"))
     )
     flagged = priced.join(medians, "Product_SKU").where(
         (F.col("unit_price") > F.col("median_price") * factor) | (F.col("unit_price") < F.col("median_price") / factor)

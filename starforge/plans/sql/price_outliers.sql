@@ -4,7 +4,7 @@ WITH cur AS (
 ),
 r AS (
   SELECT Transaction_ID, Product_SKU,
-         CAST(CAST(CAST(sign(CAST(Revenue * 100 AS HUGEINT)) * ((abs(CAST(Revenue * 100 AS HUGEINT)) * 200000000000 + Units_Sold) // (2 * Units_Sold)) AS DECIMAL(38,0)) * CAST(0.0000000000001 AS DECIMAL(38,13)) AS DECIMAL(21,13)) AS DOUBLE) AS unit_price
+         CAST(Revenue AS DOUBLE) / Units_Sold AS unit_price
   FROM cur WHERE Product_SKU IS NOT NULL AND Revenue IS NOT NULL AND Units_Sold > 0
 ),
 m AS (

@@ -1,7 +1,11 @@
 """Reports over the current sales agree with independent DuckDB statements."""
 
+import random
+from statistics import median
+
 import pytest
 
+from starforge.operators.medians import exact_medians
 from starforge.plans import reports
 from starforge.plans import sql as oracle
 from helpers import assert_same_rows, duckdb_rows
@@ -37,3 +41,22 @@ def test_report_matches_sql(spark, request, dataset, name):
     got = getattr(reports, name)(spark, tables_dir)
     expected = duckdb_rows(tables_dir, oracle.statement(name))
     assert_same_rows(got, expected, float_columns=FLOATS)
+
+
+def test_a_third_of_the_median_is_no_outlier(spark):
+    # made-up sales of one product
+    sales = [(f"T{i}", "A-1", "100.00", 1) for i in range(5)] + [("T5", "A-1", "100.00", 3), ("T6", "A-1", "99.00", 3)]
+    frame = spark.createDataFrame(sales, "Transaction_ID string, Product_SKU string, Revenue string, Units_Sold int")
+    found = reports.price_outliers_report(frame.withColumn("Revenue", frame["Revenue"].cast("decimal(10,2)")))
+    assert [row["Transaction_ID"] for row in found.collect()] == ["T6"]
+
+
+@pytest.mark.parametrize("bands", [1, 3, 1000])
+def test_exact_medians(spark, bands):
+    draw = random.Random(bands)
+    groups = {k: [round(draw.gauss(5, 3), 1) for _ in range(n)] for k, n in {"a": 1, "b": 2, "c": 301, "d": 400}.items()}
+    groups["e"] = [2.0] * 50
+    groups["f"] = [1.0] * 5 + [9.0] * 5
+    frame = spark.createDataFrame([(k, v) for k, values in groups.items() for v in values], "k string, v double")
+    got = {r["k"]: (r["n"], r["median"]) for r in exact_medians(frame, "k", "v", bands).collect()}
+    assert got == {k: (len(values), pytest.approx(median(values))) for k, values in groups.items()}
