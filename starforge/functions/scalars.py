@@ -51,6 +51,17 @@ def utc_wall_clock(ts: str | Column, session_time_zone: str) -> Column:
     return F.to_utc_timestamp(col_of(ts), session_time_zone)
 
 
+def utc_text(ts: str | Column) -> Column:
+    """The timestamp's UTC date and time as yyyy-MM-dd HH:mm:ss.SSSSSS, in any session time zone."""
+    micros = F.unix_micros(col_of(ts))
+    second = F.floor(micros / F.lit(1_000_000))
+    day = F.floor(second / F.lit(86_400)).cast("int")
+    within = F.pmod(second, F.lit(86_400))
+    hour, minute = F.floor(within / 3600), F.floor(F.pmod(within, F.lit(3600)) / 60)
+    parts = (F.date_from_unix_date(day).cast("string"), hour, minute, F.pmod(within, F.lit(60)), F.pmod(micros, F.lit(1_000_000)))
+    return F.when(micros.isNotNull(), F.format_string("%s %02d:%02d:%02d.%06d", *parts))
+
+
 def expected_quarter(month: str | Column = "Month") -> Column:
     """Quarter implied by a month in 1-12: (month + 2) div 3."""
     return F.floor((col_of(month).cast("int") + F.lit(2)) / F.lit(3)).cast("int")

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starforge.functions.names import coded_value_key, name_match_key, normalise_name
-from starforge.functions.scalars import expected_quarter, sale_date, sku_prefix, utc_wall_clock
+from starforge.functions.scalars import expected_quarter, sale_date, sku_prefix, utc_text
 from starforge.operators.contract import with_rules
 from starforge.operators.versions import current_sales
 from starforge.schema import BRONZE_COLUMNS, SALE_COLUMNS, SALE_FIELDS
-from starforge.session import new_work_dir
-from starforge.sources.tables import read_bronze
+from starforge.session import checkpoint_root, new_work_dir
+from starforge.sources.tables import read_bronze, read_table
 
 # ---------------------------------------------------------------- the sales contract
 
@@ -91,15 +91,15 @@ def schema_conformance(found: T.StructType) -> list[tuple[str, str | None, str |
 
 def bronze_schema_conformance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze's stored column types against the declared sale columns, before a load."""
-    found = read_bronze(spark, tables_dir).schema
+    found = read_table(spark, tables_dir, "bronze_sales").schema
     schema = "column_name string, expected_type string, found_type string, status string"
     return spark.createDataFrame(schema_conformance(found), schema)
 
 
-def _as_text(c: Column, dt: T.DataType, time_zone: str = "UTC") -> Column:
+def _as_text(c: Column, dt: T.DataType) -> Column:
     """A value as text: decimals with all scale digits, timestamps as UTC yyyy-MM-dd HH:mm:ss.SSSSSS."""
     if isinstance(dt, T.TimestampType):
-        return F.date_format(utc_wall_clock(c, time_zone), "yyyy-MM-dd HH:mm:ss.SSSSSS")
+        return utc_text(c)
     return c.cast("string")
 
 
@@ -111,12 +111,11 @@ def column_profile_of(df: DataFrame) -> DataFrame:
     twice, which combines map-side instead of expanding the table per column.
     """
     fields = df.schema.fields
-    tz = df.sparkSession.conf.get("spark.sql.session.timeZone")
     stats = df.agg(
         F.count(F.lit(1)).alias("_rows"),
         *[F.count(F.col(f.name)).alias(f"_n{i}") for i, f in enumerate(fields)],
-        *[_as_text(F.min(f.name), f.dataType, tz).alias(f"_lo{i}") for i, f in enumerate(fields)],
-        *[_as_text(F.max(f.name), f.dataType, tz).alias(f"_hi{i}") for i, f in enumerate(fields)],
+        *[_as_text(F.min(f.name), f.dataType).alias(f"_lo{i}") for i, f in enumerate(fields)],
+        *[_as_text(F.max(f.name), f.dataType).alias(f"_hi{i}") for i, f in enumerate(fields)],
     )
     per_column = stats.select(
         F.explode(
@@ -138,7 +137,7 @@ def column_profile_of(df: DataFrame) -> DataFrame:
         F.explode(
             F.array(
                 *[
-                    F.struct(F.lit(f.name).alias("column_name"), _as_text(F.col(f.name), f.dataType, tz).alias("value"))
+                    F.struct(F.lit(f.name).alias("column_name"), _as_text(F.col(f.name), f.dataType).alias("value"))
                     for f in fields
                 ]
             )
@@ -192,8 +191,8 @@ def duplicate_transactions_of(bronze: DataFrame) -> DataFrame:
     changed = {c: ((F.count(c) > 0) & (F.count(c) < n)) | (F.min(c) != F.max(c)) for c in others}
     summary = copies.groupBy("Transaction_ID").agg(
         n.alias("copies"),
-        F.size(F.collect_set(F.struct(*others))).cast("long").alias("versions"),
-        F.size(F.collect_set("Copy_Run_ID")).cast("long").alias("runs"),
+        F.count_distinct(F.struct(*others)).alias("versions"),
+        F.count_distinct("Copy_Run_ID").alias("runs"),
         F.min("Ingested_At").alias("first_ingested_at"),
         F.max("Ingested_At").alias("last_ingested_at"),
         *[F.coalesce(cond, F.lit(False)).alias(f"_changed_{c}") for c, cond in changed.items()],
@@ -399,8 +398,8 @@ def store_name_history_of(cur: DataFrame) -> DataFrame:
     A store can hold a large share of all sales, so runs are not found with one
     window over each whole store.  Sales are range-partitioned by (Store_ID,
     Transaction_ID), which splits a large store into chunks of bounded size; runs
-    are found within each chunk, and the much smaller list of chunk-level runs is
-    then merged per store where a run continues across a chunk boundary.
+    are found within each chunk, and one summary row per store and chunk tells how
+    many runs lie before it and whether its first run goes on from the chunk before.
     """
     sales = (
         cur.where(F.col("Store_ID").isNotNull())
@@ -421,27 +420,38 @@ def store_name_history_of(cur: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("sales"),
         )
     )
-    by_store = Window.partitionBy("Store_ID").orderBy("first_transaction_id")
-    merged = (
-        runs.withColumn("_start", _name_changed(F.lag(F.struct("StoreName")).over(by_store)).cast("int"))
-        .withColumn("version", F.sum("_start").over(by_store.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        .groupBy("Store_ID", "version")
+    checkpoint_root(cur.sparkSession)
+    runs = runs.checkpoint()  # both uses below must see the same chunks
+    chunks = runs.groupBy("Store_ID", "_chunk").agg(
+        F.min("first_transaction_id").alias("_from"),
+        F.min_by(F.struct("StoreName"), "_run").alias("_first"),
+        F.max_by(F.struct("StoreName"), "_run").alias("_last"),
+        F.count(F.lit(1)).alias("_runs"),
+    )
+    by_store = Window.partitionBy("Store_ID").orderBy("_from")
+    goes_on = F.coalesce(F.lag("_last").over(by_store) == F.col("_first"), F.lit(False)).cast("int")
+    numbered = (
+        chunks.withColumn("_goes_on", goes_on)
+        .withColumn("_new", F.col("_runs") - F.col("_goes_on"))
+        .select(
+            "Store_ID",
+            "_chunk",
+            (F.sum("_new").over(by_store) - F.col("_new") - F.col("_goes_on")).alias("_before"),
+            F.sum("_new").over(Window.partitionBy("Store_ID")).alias("_latest"),
+        )
+    )
+    return (
+        runs.join(numbered, ["Store_ID", "_chunk"])
+        .groupBy("Store_ID", (F.col("_before") + F.col("_run")).cast("int").alias("version"))
         .agg(
             F.first("StoreName").alias("StoreName"),
             F.min("first_transaction_id").alias("first_transaction_id"),
             F.max("last_transaction_id").alias("last_transaction_id"),
             F.sum("sales").cast("long").alias("sales"),
+            F.first("_latest").alias("_latest"),
         )
-    )
-    latest = F.max("version").over(Window.partitionBy("Store_ID"))
-    return merged.select(
-        "Store_ID",
-        F.col("version").cast("int").alias("version"),
-        "StoreName",
-        "first_transaction_id",
-        "last_transaction_id",
-        "sales",
-        (F.col("version") == latest).alias("is_current"),
+        .withColumn("is_current", F.col("version") == F.col("_latest"))
+        .drop("_latest")
     )
 
 

@@ -2,6 +2,7 @@
 
 import pytest
 
+from starforge.functions.scalars import utc_text
 from starforge.plans import copy_runs, quality
 from starforge.plans import sql as oracle
 from helpers import assert_same_rows, duckdb_rows
@@ -93,3 +94,20 @@ def test_column_profile_renders_timestamps_in_utc(spark, odd):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert other == utc
+
+
+def test_schema_conformance_of_a_changed_table(spark, odd, scratch_dir):
+    changed = spark.read.parquet(f"{odd}/bronze_sales.parquet").drop("Category").selectExpr("*", "1 AS Loyalty_Points")
+    changed.limit(5).write.parquet(f"{scratch_dir}/bronze_sales.parquet")
+    found = {r.column_name: (r.found_type, r.status) for r in quality.bronze_schema_conformance(spark, scratch_dir).collect()}
+    assert found["Category"] == (None, "missing") and found["Loyalty_Points"] == ("int", "extra")
+
+
+def test_utc_text_in_the_hour_that_summer_time_skips(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        times = spark.sql("SELECT timestamp_micros(m) AS t FROM VALUES (1710037800000001), (-1), (NULL) AS v(m)")
+        got = [r[0] for r in times.select(utc_text("t")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == ["2024-03-10 02:30:00.000001", "1969-12-31 23:59:59.999999", None]
