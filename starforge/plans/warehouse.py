@@ -10,7 +10,7 @@ place and can simply be run again.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -128,21 +128,24 @@ def upsert_dimension(spec: DimensionSpec, members: DataFrame, current: DataFrame
     return stored.unionByName(keyed_new.select(*spec.columns)), classified
 
 
-def fact_rows(sales: DataFrame, dims: dict[str, DataFrame], one_row_per_sale: bool = False) -> DataFrame:
+def fact_rows(
+    sales: DataFrame, dims: dict[str, DataFrame], one_row_per_sale: bool = False, also: Sequence[str] = ()
+) -> DataFrame:
     """One fact row per current sale: its measures and the four looked-up surrogate keys.
 
     Each lookup is a left join, so a sale whose natural key is null or unknown keeps
     a null key.  Dimensions small enough by the planner's size check are
     broadcast; the transaction dimension, as large as the fact, is joined by
     shuffle.  ``one_row_per_sale`` skips the reduction to current versions when
-    the input already holds one row per Transaction_ID (a validated batch).
+    the input already holds one row per Transaction_ID (a validated batch).  ``also``
+    names further columns of the sales to carry along.
     """
-    measures = ["Transaction_ID", "Product_SKU", "Store_ID", "Vendor_ID", "Revenue", "Units_Sold"]
+    measures = ["Transaction_ID", "Product_SKU", "Store_ID", "Vendor_ID", "Revenue", "Units_Sold", *also]
     cur = sales.select(*measures) if one_row_per_sale else current_sales(sales, measures[1:])
     joined = cur
     for spec in (DIM_PRODUCT, DIM_STORE, DIM_VENDOR, DIM_TRANSACTION):
         joined = joined.join(dims[spec.name].select(spec.natural_key, spec.key), spec.natural_key, "left")
-    return joined.select("Revenue", "Units_Sold", *FACT_KEYS)
+    return joined.select("Revenue", "Units_Sold", *FACT_KEYS, *also)
 
 
 class StarSchema:
@@ -183,11 +186,11 @@ class StarSchema:
                 future.result()
 
     def load_fact(self, silver: DataFrame, one_row_per_sale: bool = False) -> DataFrame:
-        """Create the fact on the first load; upsert on the four keys, null-safely, afterwards."""
+        """Create the fact on the first load; upsert on the transaction key afterwards, so a corrected sale keeps one row."""
         dims = {spec.name: self.dimension(spec) for spec in DIMENSIONS}
         source = fact_rows(silver, dims, one_row_per_sale)
         current = self.fact.read()
-        result = source if current is None else upsert_null_safe(current, source, list(FACT_KEYS))
+        result = source if current is None else upsert_null_safe(current, source, ["dim_transaction_key"])
         self.fact.publish(result)
         return self.fact.read()
 
