@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import assert_same_rows, duckdb_rows
-from starforge.plans import dates, names, recovery
+from starforge.plans import back_out, corrections, dates, names, recovery
 from starforge.plans import sql as oracle
+from starforge.plans.copy_runs import read_copy_runs
 from starforge.plans.silver import silver_sales
 from starforge.plans.warehouse import build_star
-from starforge.schema import SILVER_COLUMNS
+from starforge.schema import SILVER_COLUMNS, SILVER_SCHEMA
 from starforge.sources.snapshots import SnapshotTable
 from starforge.sources.tables import read_bronze
 
@@ -61,3 +62,34 @@ def test_names_show_each_complete_load(spark, odd, scratch_dir):
     assert rows[2, "silver"] == read_bronze(spark, odd).count()
     assert {tuple(row["columns"]) for row in seen if row["table_name"] == "silver"} == {tuple(SILVER_COLUMNS)}
     assert spark.sql("SELECT * FROM gold_of_test.factsales").count() == rows[2, "factsales"]
+
+
+FACT_BY_NAME = ["Transaction_ID", "Store_ID", "Vendor_ID", "Product_SKU", "Revenue", "Units_Sold"]
+
+
+def test_catching_up_equals_loading_everything(spark, odd, scratch_dir):
+    bronze = read_bronze(spark, odd)
+    median = bronze.agg(F.median(F.unix_micros("Ingested_At"))).first()[0]
+    star = build_star(spark, silver_sales(bronze.where(F.unix_micros("Ingested_At") <= median)), f"{scratch_dir}/part")
+    keys = {row["Store_ID"]: (row["dim_store_key"], row["StoreName"]) for row in star.dims["dim_store"].read().collect()}
+    written = corrections.catch_up(star, bronze)
+    assert {row["action"] for row in written.select("action").distinct().collect()} == {"inserted", "updated"}
+    whole = build_star(spark, silver_sales(bronze), f"{scratch_dir}/whole").enriched()
+    assert_same_rows(star.enriched().select(FACT_BY_NAME), whole.select(FACT_BY_NAME).toPandas())
+    after = {row["Store_ID"]: (row["dim_store_key"], row["StoreName"]) for row in star.dims["dim_store"].read().collect()}
+    assert {store: after[store] for store in keys} == keys
+    assert corrections.catch_up(star, bronze).isEmpty()
+
+
+def test_backed_out_run_leaves_no_trace(spark, odd, scratch_dir):
+    silver = SnapshotTable(spark, f"{scratch_dir}/silver", SILVER_SCHEMA)
+    silver.publish(silver_sales(read_bronze(spark, odd)))
+    star = build_star(spark, silver.read(), f"{scratch_dir}/gold")
+    run_id = back_out.latest_good_run(read_copy_runs(spark, odd))
+    changes = back_out.back_out(star, silver, run_id)
+    others = silver_sales(read_bronze(spark, odd).where(F.col("Copy_Run_ID") != run_id))
+    assert silver.read().count() == others.count()
+    assert not changes.where("action = 'removed'").isEmpty()
+    whole = build_star(spark, others, f"{scratch_dir}/others").enriched()
+    assert_same_rows(star.enriched().select(FACT_BY_NAME), whole.select(FACT_BY_NAME).toPandas())
+    assert back_out.back_out(star, silver, run_id).isEmpty()
