@@ -76,18 +76,22 @@ def window_codes(codes: np.ndarray, width: int) -> np.ndarray:
     return mix(out)
 
 
+def places_of_windows(codes: np.ndarray, window: int) -> np.ndarray:
+    """For every ``window`` consecutive codes the position of the least one."""
+    if not len(codes):
+        return np.empty(0, np.int64)
+    view = np.lib.stride_tricks.sliding_window_view(codes, min(window, len(codes)))
+    return view.argmin(axis=1) + np.arange(len(view))
+
+
 def minimisers(codes: np.ndarray, window: int) -> np.ndarray:
     """Positions of the least code of every ``window`` consecutive ones.
 
     The choice depends on content alone, so a passage found in two texts gets the
     same positions in both.
     """
-    if not len(codes):
-        return np.empty(0, np.int64)
-    width = min(window, len(codes))
-    view = np.lib.stride_tricks.sliding_window_view(codes, width)
-    at = view.argmin(axis=1) + np.arange(len(view))
-    return at[np.r_[True, at[1:] != at[:-1]]]
+    at = places_of_windows(codes, window)
+    return at[np.r_[True, at[1:] != at[:-1]][: len(at)]]
 
 
 def sorted_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:

@@ -1,11 +1,10 @@
-"""Passages that occur more than once, found with a sparse suffix array.
-
-Only suffixes that start at minimisers, places chosen by the words around them, are
-kept.  Sorted by their words, suffixes with a common beginning stand side by side; each
-is compared with its neighbours, and their match is extended to the right and to the
-left of the place.  Among those with a common beginning the words after it come first in
-one sorting and the words before it in another, as either may tell a passage's copies apart.  Any repeated passage of ``MIN_WORDS`` words has such a place within
-its first ``WINDOW`` words, with at least ``PREFIX`` common words from there on.
+"""Passages that occur more than once, found by looking up their windows of words.
+
+A passage of ``MIN_WORDS`` words or more is repeated if and only if each of its windows of
+``MIN_WORDS`` words is.  Only few windows need to be looked up: each has one place, chosen
+by the words around it, and the ``PREFIX`` words from there on belong to the window.  If no
+other place has these words, the window has no copy.  All others are grouped by their words
+across all texts, so that the result depends neither on the order of rows nor on partitions.
 """
 
 from __future__ import annotations
@@ -14,22 +13,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm.common import documents, minimisers, small_batches, sorted_groups, stored, window_codes, word_codes
+from starforge.llm.common import documents, minimisers, places_of_windows, small_batches, sorted_groups, starts_of, window_codes, word_codes
 
 MIN_WORDS = 50
 WINDOW = 24
 PREFIX = MIN_WORDS - WINDOW + 1
 SEED = 8
-_COLUMNS = ["key", "right", "left", "doc_id", "at"]
-_SUFFIX = "key long, right binary, left binary, doc_id long, at int"
-_MATCH = f"{_SUFFIX}, start int, end int, other_id long"
 
 
 def _starts(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``at`` and ``key``, the code of the suffix's first words, for each kept suffix."""
+    """``doc_id``, ``at`` and ``key``, the code of the words from there on, for each chosen place."""
 
     def mark(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in small_batches(parts):
@@ -45,69 +41,46 @@ def _starts(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(mark, "doc_id long, at int, key long")
 
 
-def _suffixes(placed: DataFrame) -> DataFrame:
-    """The suffixes at ``places``, with the words after their first ones and those before them, nearest first."""
+def _windows(placed: DataFrame) -> DataFrame:
+    """``doc_id``, ``at`` and ``words``, the code of all its words, for each window that has its place among ``places``."""
 
     def cut(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in small_batches(parts):
-            rows = []
+            rows = [(np.empty(0, np.int64),) * 3]
             for doc_id, codes, places in zip(part.column(0).to_pylist(), word_codes(part.column(1).to_pylist()), part.column(2), strict=True):
-                keys = window_codes(codes, PREFIX).view(np.int64)
-                short = np.maximum(codes.astype(np.uint32), 1).astype(">u4")  # zero stands for a text's end
-                padded = np.concatenate([np.zeros(WINDOW, ">u4"), short, np.zeros(WINDOW, ">u4")])
-                for at in places.as_py():
-                    after = padded[WINDOW + at + PREFIX : 2 * WINDOW + at + PREFIX]
-                    rows.append((int(keys[at]), after.tobytes(), padded[at : at + WINDOW][::-1].tobytes(), doc_id, at))
-            columns = zip(*rows, strict=True) if rows else [[]] * 5
-            types = (pa.int64(), pa.binary(), pa.binary(), pa.int64(), pa.int32())
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], _COLUMNS)
-
-    return placed.mapInArrow(cut, _SUFFIX)
-
-
-def _common(one: np.ndarray, two: np.ndarray) -> np.ndarray:
-    """For each two rows, how many of their first words are equal, up to a text's end."""
-    differ = (one != two) | (one == 0)
-    return np.where(differ.any(axis=1), differ.argmax(axis=1), one.shape[1])
-
-
-def _compare(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Matches of neighbouring suffixes, and the partition's first and last suffix, whose other neighbours are elsewhere."""
-    ends: list[pa.Table] = []
-    for table in sorted_groups(parts, ["key"]):
-        ends = [ends[0] if ends else table.slice(0, 1), table.slice(table.num_rows - 1)]
-        keys, ids, at = (table.column(name).to_numpy() for name in ("key", "doc_id", "at"))
-        right, left = (np.frombuffer(b"".join(table.column(name).to_pylist()), ">u4").reshape(-1, WINDOW) for name in ("right", "left"))
-        whole = [words.view(f"S{4 * WINDOW}").ravel() for words in (right, left)]
-        for order in (np.arange(len(keys)), np.lexsort((*whole, keys))):
-            pairs = np.flatnonzero(keys[order[1:]] == keys[order[:-1]])
-            one, two = order[pairs], order[pairs + 1]
-            after, before = _common(right[one], right[two]), _common(left[one], left[two])
-            long = before + PREFIX + after >= MIN_WORDS
-            for own, other in ((one[long], two[long]), (two[long], one[long])):
-                yield _rows(start=at[own] - before[long], end=at[own] + PREFIX + after[long], doc_id=ids[own], other_id=ids[other])
-    for edge in ends:
-        yield _rows(**{name: edge.column(name).combine_chunks() for name in _COLUMNS})
-
-
-def _rows(**columns: np.ndarray | pa.Array) -> pa.RecordBatch:
-    types = {"key": pa.int64(), "right": pa.binary(), "left": pa.binary(), "doc_id": pa.int64(), "at": pa.int32(), "start": pa.int32(), "end": pa.int32(), "other_id": pa.int64()}
-    size = len(next(iter(columns.values())))
-    arrays = [pa.array(columns[name]).cast(kind) if name in columns else pa.nulls(size, kind) for name, kind in types.items()]
-    return pa.RecordBatch.from_arrays(arrays, list(types))
-
-
-def _merged(spans: Column) -> Column:
-    """Sorted spans with those that touch or overlap made one."""
-    none = F.array().cast("array<struct<start:int,end:int>>")
-
-    def add(done: Column, span: Column) -> Column:
-        last = F.try_element_at(done, F.lit(-1))
-        joined = F.struct(last["start"].alias("start"), F.greatest(last["end"], span["end"]).alias("end"))
-        grown = F.concat(F.slice(done, 1, F.size(done) - 1), F.array(joined))
-        return F.when(last["end"] >= span["start"], grown).otherwise(F.concat(done, F.array(span)))
-
-    return F.aggregate(F.array_sort(spans), none, add)
+                words = window_codes(codes, MIN_WORDS).view(np.int64)
+                if len(words):
+                    asked = np.zeros(len(codes), bool)
+                    asked[places.values.to_numpy()] = True
+                    at = np.flatnonzero(asked[places_of_windows(window_codes(codes, SEED), WINDOW)[: len(words)]])
+                    rows.append((np.full(len(at), doc_id), at, words[at]))
+            ids, at, words = map(np.concatenate, zip(*rows, strict=True))
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(at.astype(np.int32)), pa.array(words)], ["doc_id", "at", "words"])
+
+    return placed.mapInArrow(cut, "doc_id long, at int, words long")
+
+
+def _joined(found: DataFrame) -> DataFrame:
+    """The repeated windows of each text, with those that touch or overlap made one span."""
+
+    def join(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in sorted_groups(parts, ["doc_id"]):
+            ids, at, others = (table.column(name).to_numpy() for name in ("doc_id", "at", "other_id"))
+            texts = starts_of(table, ["doc_id"])[:-1]
+            first = np.flatnonzero(np.r_[True, (ids[1:] != ids[:-1]) | (at[1:] > at[:-1] + MIN_WORDS)])
+            start, end = at[first], at[np.r_[first[1:], len(at)] - 1] + np.int32(MIN_WORDS)
+            offsets = np.searchsorted(first, texts)
+            spans = pa.StructArray.from_arrays([pa.array(start), pa.array(end)], ["start", "end"])
+            columns = [
+                pa.array(ids[texts]),
+                pa.array(np.add.reduceat(end - start, offsets).astype(np.int32)),
+                pa.ListArray.from_arrays(pa.array(np.r_[offsets, len(first)].astype(np.int32)), spans),
+                pa.array(np.minimum.reduceat(others, texts)),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_repeated", "spans", "other_id"])
+
+    schema = "doc_id long, n_repeated int, spans array<struct<start:int,end:int>>, other_id long"
+    return found.repartition("doc_id").sortWithinPartitions("doc_id", "at").mapInArrow(join, schema)
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -122,14 +95,11 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     starts = _starts(texts)
     shared = starts.groupBy("key").count().filter("count > 1").select("key")
     places = starts.join(shared, "key").groupBy("doc_id").agg(F.sort_array(F.collect_set("at")).alias("places"))
-    ordered = _suffixes(texts.join(places, "doc_id")).repartitionByRange(*_COLUMNS).sortWithinPartitions(*_COLUMNS)
-    found = stored(ordered.mapInArrow(_compare, _MATCH))
-    edges = found.filter("start IS NULL").select(*_COLUMNS).coalesce(1)  # two rows for each partition
-    matches = found.union(edges.sortWithinPartitions(*_COLUMNS).mapInArrow(_compare, _MATCH)).filter("start IS NOT NULL")
-    spans = matches.groupBy("doc_id", "start", "end").agg(F.min("other_id").alias("other_id"))
-    by_text = spans.groupBy("doc_id").agg(_merged(F.collect_list(F.struct("start", "end"))).alias("spans"), F.min("other_id").alias("other_id"))
-    words = F.aggregate("spans", F.lit(0), lambda total, span: total + span["end"] - span["start"])
-    return by_text.select("doc_id", words.alias("n_repeated"), "spans", "other_id")
+    windows = _windows(texts.join(places, "doc_id"))
+    ends = [f(name).alias(f"{end}_{name}") for name in ("doc_id", "at") for end, f in (("first", F.min), ("last", F.max))]
+    copies = windows.groupBy("words").agg(*ends).filter("first_doc_id < last_doc_id OR first_at < last_at")
+    other = F.when(F.col("first_doc_id") != F.col("doc_id"), F.col("first_doc_id")).otherwise(F.col("last_doc_id"))
+    return _joined(windows.join(copies, "words").select("doc_id", "at", other.alias("other_id")))
 
 
 def repeats_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -167,3 +167,16 @@ def test_repeated_passages(docs, exact):
     pairs = [tuple(row) for row in passages.shared_passages(frame).collect()]
     assert [pair[:1] + pair[3:4] for pair in pairs] == [(20, 21)]
     assert pairs[0][1] <= 75 and pairs[0][2] >= 110 and pairs[0][6] >= 0.9
+
+
+def test_repeats_inside_a_common_notice(spark, docs):
+    """Two texts also share the words before a notice that many hold, whatever partition their rows fall into."""
+    notice, before = prose(1, 40, 9999), prose(2, 10, 9999)
+    many = [(i, " ".join([*prose(100 + i, 30, 9999), *notice, *prose(300 + i, 30, 9999)])) for i in range(60)]
+    two = [(i, " ".join([*prose(500 + i, 20, 9999), *before, *notice, *prose(600 + i, 30, 9999)])) for i in (90, 91, 92)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = by_id(suffixes.repeated_passages(docs(*many, *two)), "n_repeated", "spans")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert {i: (n, [tuple(s) for s in spans]) for i, (n, spans) in found.items()} == dict.fromkeys((90, 91, 92), (50, [(20, 70)]))
