@@ -180,3 +180,21 @@ def test_repeats_inside_a_common_notice(spark, docs):
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert {i: (n, [tuple(s) for s in spans]) for i, (n, spans) in found.items()} == dict.fromkeys((90, 91, 92), (50, [(20, 70)]))
+
+
+def test_fuzzy_passages_of_all_kinds(docs):
+    """Made-up texts: a passage whose halves are common, short ones, ones with many changed words, one held twice."""
+    around = lambda i, *parts: (i, " ".join([*prose(1000 + i, 50, 10**6), *(w for part in parts for w in part), *prose(2000 + i, 50, 10**6)]))
+    whole = prose(1, 60, 10**6)
+    rows = [around(i, part) for i, part in {1: whole[:30], 98: whole[:30], 2: whole[30:], 99: whole[30:], 50: whole, 51: whole}.items()]
+    want = {(50, 51)}
+    for i in range(100, 220, 2):
+        step, size = (5, 8, 10, 20, 99)[i // 2 % 5], (40, 45, 200)[i // 2 % 3]
+        words = prose(i, size, 10**6)
+        rows += [around(i, words), around(i + 1, [f"x{i}" if k % step == step - 1 else w for k, w in enumerate(words)])]
+        want.add((i, i + 1))
+    twice = prose(3, 60, 10**6)
+    rows += [around(300, twice, prose(4, 50, 10**6), twice), around(301, twice)]
+    found = passages.shared_passages(docs(*rows)).collect()
+    assert {(row["doc_id"], row["other_id"]) for row in found} == want | {(300, 301)}
+    assert {row["start"] for row in found if row["doc_id"] == 300} == {50, 160}
