@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 
 from starforge.llm.common import documents, stored
 
-#: Windows of ten words; 1 selects a word, 0 ignores it.
-MASKS = ("1101100111", "1110010111", "1011111001")
+#: 1 selects a word, 0 ignores it.  With at most one word in five changed, some five words in
+#: a row have at most one changed, and one of these masks fits the other four.
+MASKS = ("1111", "10111", "11011", "11101")
 MIN_SHARE = 0.8
+MIN_ITEM = 10
 MIN_RUN = 13
 #: Benchmark windows that one broadcast may hold; more are searched in several passes.
 WINDOWS_AT_ONCE = 200_000
-_SPAN = len(MASKS[0])
+_SPAN = min(map(len, MASKS))
 
 
 def _codes(text: Column) -> Column:
@@ -70,7 +72,7 @@ def overlaps(
     can't be told from chance and is never found.  Repeated rows are searched each but
     reported once.
     """
-    items = benchmark.select("item_id", _codes(F.col("text")).alias("codes")).distinct()
+    items = benchmark.select("item_id", _codes(F.col("text")).alias("codes")).filter(F.size("codes") >= MIN_ITEM).distinct()
     seeds = _windows(items).select("window", "item_id", F.col("codes").alias("item"), F.col("at").alias("item_at")).distinct()
     passes = seeds.count() // windows_at_once + 1
     texts = _windows(docs.select("doc_id", _codes(F.col("text")).alias("codes")))

@@ -5,6 +5,7 @@ import random
 import re
 import zlib
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import pytest
 import sentencepiece
@@ -198,3 +199,13 @@ def test_fuzzy_passages_of_all_kinds(docs):
     found = passages.shared_passages(docs(*rows)).collect()
     assert {(row["doc_id"], row["other_id"]) for row in found} == want | {(300, 301)}
     assert {row["start"] for row in found if row["doc_id"] == 300} == {50, 160}
+
+
+def test_contamination_with_any_three_of_fifteen_words_changed(spark, docs):
+    item = [f"item{i}" for i in range(15)]
+    changed = list(combinations(range(15), 3))
+    texts = [(i, " ".join(["before", *("other" if k in places else w for k, w in enumerate(item)), "after"])) for i, places in enumerate(changed)]
+    cut = (len(changed), " ".join(item[3:]))
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = by_id(contamination.overlaps(docs(*texts, cut), benchmark), "start", "n_same")
+    assert found == dict.fromkeys(range(len(changed)), (1, 12)) | {len(changed): (-3, 12)}
