@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starforge.llm import contamination, languages, pieces, secrets, simhash
-from starforge.llm.common import documents, stored, tokenizer_path
+from starforge.llm.common import documents, tokenizer_path, written
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,8 +45,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents table; each stage's result is stored before the next one reads it."""
+    """Apply all stages to the documents table; each stage's result is written as Parquet and read by the next."""
     docs = documents(spark, sf_dir)
-    for _, stage in STAGES[:-1]:
-        docs = stored(stage(spark, docs, sf_dir))
-    return STAGES[-1][1](spark, docs, sf_dir)
+    for name, stage in STAGES:
+        docs = written(stage(spark, docs, sf_dir), name)
+    return docs
