@@ -15,6 +15,7 @@ from starforge.session import checkpoint_root, new_work_dir
 
 #: The white space that separates words: space and the five control characters from tab to return.
 SPACES = r"[\x20\x09-\x0D]+"
+ROW = "__row"
 
 
 def documents(spark: SparkSession, tables_dir: str, name: str = "documents") -> DataFrame:
@@ -34,6 +35,16 @@ def written(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` with a lasting number of their own, ``ROW``, as ids may be null or repeated."""
+    return written(docs.withColumn(ROW, F.monotonically_increasing_id()), "rows")
+
+
+def by_row(rows: DataFrame) -> DataFrame:
+    """The texts of ``keyed`` rows, with the row's number as ``doc_id``."""
+    return rows.select(F.col(ROW).alias("doc_id"), "text")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` evaluated once, however often the body uses it."""
     return F.transform(F.array(value), body)[0]

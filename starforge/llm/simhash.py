@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm.common import documents, sorted_groups, starts_of, stored
+from starforge.llm.common import ROW, by_row, documents, keyed, sorted_groups, starts_of, stored
 from starforge.llm.components import components
 
 SHINGLE_WORDS = 3
@@ -127,10 +127,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
 
 
 def one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The rows whose id is the least of their group of near-duplicates, all columns kept."""
-    groups = near_duplicates(docs, shingle_words, max_bits)
-    kept = groups.filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """One row of each group of near-duplicates, that with the least id, all columns kept; null ids come last."""
+    rows = keyed(docs)
+    groups = near_duplicates(by_row(rows), shingle_words, max_bits).select(F.col("doc_id").alias(ROW), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", ROW)
+    kept = rows.select("doc_id", ROW).join(groups, ROW).groupBy("component_id").agg(F.min(order).alias("least"))
+    return rows.join(kept.select(F.col("least")[ROW].alias(ROW)), ROW, "left_semi").select(docs.columns)
 
 
 def duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

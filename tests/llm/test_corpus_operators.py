@@ -12,6 +12,7 @@ import sentencepiece
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from starforge.llm import contamination, languages, passages, pieces, quality, secrets, shards, simhash, suffixes, urls
 from starforge.llm.common import tokenizer_path
 from starforge.llm.components import components
@@ -209,3 +210,13 @@ def test_contamination_with_any_three_of_fifteen_words_changed(spark, docs):
     benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
     found = by_id(contamination.overlaps(docs(*texts, cut), benchmark), "start", "n_same")
     assert found == dict.fromkeys(range(len(changed)), (1, 12)) | {len(changed): (-3, 12)}
+
+
+def test_stages_keep_null_and_repeated_ids(spark, docs):
+    text, other, item = (" ".join(prose(seed, 80, 9999)) for seed in (1, 2, 3))
+    frame = docs((1, text, "en"), (1, text, "en"), (None, other, "en"), (None, item, "en"))
+    assert corpus_pipeline.keep_known_languages(spark, frame, "").count() == 4
+    kept = simhash.one_of_each(frame)
+    assert sorted(row["text"] for row in kept.collect()) == sorted([text, other, item])
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert {row["text"] for row in contamination.without_benchmark(kept, benchmark).collect()} == {text, other}
