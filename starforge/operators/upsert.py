@@ -1,33 +1,64 @@
-"""Type 1 upserts (overwrite in place) as DataFrame operations.
+"""Type 1 upserts (overwrite in place).
 
-A match takes every source value, nulls included; other source rows are
-inserted; target rows with no match stay.  Sources hold one row per merge key
-(every caller builds them with a grouping on the key), so no target row can be
-matched twice.  Without a transactional table format the result is a new table,
-published atomically by the caller.
+A match takes every source value, nulls included; other source rows are inserted; target
+rows with no match stay.  A source that holds a merge key twice is refused: it would leave
+two rows for one key.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starforge.sources.parts import PART, PartedTable
 
-def upsert(target: DataFrame, source: DataFrame, key: str | Sequence[str]) -> DataFrame:
-    """Upsert on equal keys: target rows without a match in ``source``, plus every source row."""
-    keys = [key] if isinstance(key, str) else list(key)
-    kept = target.join(source.select(*keys), keys, "left_anti").select(*target.columns)
-    return kept.unionByName(source.select(*target.columns))
 
+def each_key_once(source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``source`` itself; computing it fails if two rows have equal keys, nulls being equal."""
+    others = [F.col(c) for c in source.columns if c not in keys]
+    counted = source.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"), F.first(F.struct(*others, F.lit(0).alias("_"))).alias("_row"))
+    refusal = F.raise_error(F.concat(F.lit("several source rows for merge key "), F.to_json(F.struct(*keys))))
+    checked = counted.withColumn("_row", F.when(F.col("_rows") == 1, F.col("_row")).otherwise(refusal))
+    return checked.select(*[F.col(c) if c in keys else F.col(f"_row.{c}").alias(c) for c in source.columns])
 
-def upsert_null_safe(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Upsert matching on several keys null-safely (two nulls match), so a replay adds nothing."""
-    src_keys = source.select(*[F.col(k).alias(f"_src_{k}") for k in keys])
-    condition = None
+
+def _without(target: DataFrame, source: DataFrame, keys: Sequence[str], how: str = "left_anti") -> DataFrame:
+    """Target rows that have no match in the source (or with ``left_semi`` only those that have one)."""
+    wanted = source.select(*[F.col(k).alias(f"_src_{k}") for k in keys])
+    condition = F.lit(True)
     for k in keys:
-        term = target[k].eqNullSafe(src_keys[f"_src_{k}"])
-        condition = term if condition is None else condition & term
-    kept = target.join(src_keys, condition, "left_anti").select(*target.columns)
-    return kept.unionByName(source.select(*target.columns))
+        condition = condition & target[k].eqNullSafe(wanted[f"_src_{k}"])
+    return target.join(wanted, condition, how)
+
+
+def upsert_null_safe(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The target after the upsert, matching null-safely on all of ``keys`` (two nulls match), so a replay adds nothing."""
+    source = each_key_once(source.select(*target.columns), keys)
+    return _without(target, source, keys).unionByName(source)
+
+
+def upsert(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
+    """The target after the upsert on one key."""
+    return upsert_null_safe(target, source, [key])
+
+
+def upsert_into(table: PartedTable, source: DataFrame, keys: Sequence[str], part: Callable[[], Column]) -> None:
+    """Upsert into a stored table, rewriting only parts that hold a match; other new rows are added in new files.
+
+    ``part`` tells the part by the merge keys, so a match lies in the part of its source row.
+    """
+    columns = table.schema.fieldNames()
+    if not table.exists():
+        table.write(each_key_once(source.select(*columns), keys), part())
+        return
+    source = each_key_once(source.select(*columns), keys).persist()
+    try:
+        near = {str(row[0]) for row in source.select(part()).distinct().collect()}  # at most one for each part
+        held = table.read(near, with_part=True)
+        matched = {row[PART] for row in _without(held, source, keys, "left_semi").select(PART).distinct().collect()}
+        kept = _without(table.read(matched), source, keys)
+        table.write(kept.unionByName(source), part(), replaces=matched)
+    finally:
+        source.unpersist()

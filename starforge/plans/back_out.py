@@ -7,38 +7,48 @@ from pyspark.sql import functions as F
 
 from starforge.operators.versions import current_sales
 from starforge.plans.copy_runs import read_copy_runs, run_order
-from starforge.plans.silver import silver_sales
-from starforge.plans.warehouse import DIM_TRANSACTION, DIMENSIONS, StarSchema, build_star, fact_rows
-from starforge.schema import SILVER_SCHEMA
+from starforge.plans.incremental import Warehouse, loaded_warehouse
+from starforge.plans.warehouse import DIM_TRANSACTION, fact_rows, part_of_key
 from starforge.session import checkpoint_root, new_work_dir
-from starforge.sources.snapshots import SnapshotTable
+from starforge.sources.parts import PART
 from starforge.sources.tables import read_bronze
 
+CHANGES = "Transaction_ID string, action string, Revenue decimal(10,2), Units_Sold int"
 
-def back_out(star: StarSchema, silver: SnapshotTable, run_id: int) -> DataFrame:
+
+def back_out(wh: Warehouse, run_id: int) -> DataFrame:
     """Remove a copy run's rows from silver and leave the fact as if they had never come.
 
     Returns the sales whose fact row changed: ``restored`` to their latest version from
-    other runs, with its figures, or ``removed``.  Dimension members keep their keys.  The
-    fact is published before silver, so a job stopped in between can be run again.
+    other runs, with its figures, or ``removed``.  Dimension members keep their keys.  Only
+    the parts of silver and fact that hold these sales are rewritten, the fact first, so a
+    job stopped in between can be run again.  Readers of ``wh.releases`` see both at once.
     """
-    held = silver.read()
     of_run = F.col("Copy_Run_ID") == run_id
-    touched = held.join(held.where(of_run).select("Transaction_ID").distinct(), "Transaction_ID", "left_semi")
+    held = wh.silver.read(with_part=True)
+    least, greatest = held.where(of_run).agg(F.min("Transaction_ID"), F.max("Transaction_ID")).first()
+    if least is None:
+        return wh.spark.createDataFrame([], CHANGES)
+    near = held.where(F.col("Transaction_ID").between(least, greatest))
+    touched = near.join(near.where(of_run).select("Transaction_ID").distinct(), "Transaction_ID", "left_semi")
     affected = current_sales(touched, ["Copy_Run_ID"]).where(of_run).select("Transaction_ID")
     earlier = touched.where(~of_run).join(affected, "Transaction_ID", "left_semi")
     restored = current_sales(earlier, ["Revenue", "Units_Sold"]).withColumn("action", F.lit("restored"))
-    checkpoint_root(star.spark)
+    checkpoint_root(wh.spark)
     changes = (
         affected.join(restored, "Transaction_ID", "left")
         .select("Transaction_ID", F.coalesce("action", F.lit("removed")).alias("action"), "Revenue", "Units_Sold")
         .checkpoint()
     )
-    dims = {spec.name: star.dimension(spec) for spec in DIMENSIONS}
-    stale = dims[DIM_TRANSACTION.name].join(changes, "Transaction_ID", "left_semi")
-    kept = star.fact.read().join(stale, DIM_TRANSACTION.key, "left_anti")
-    star.fact.publish(kept.unionByName(fact_rows(earlier, dims)))
-    silver.publish(held.where(~of_run))
+    star, key = wh.star, DIM_TRANSACTION.key
+    part = part_of_key(star.sales_per_part)
+    stale = star.dimension(DIM_TRANSACTION).join(changes, "Transaction_ID", "left_semi").select(key)
+    parts = {row[0] for row in stale.select(part).distinct().collect()}
+    kept = star.fact.read(parts).join(stale, key, "left_anti")
+    star.fact.write(kept.unionByName(fact_rows(earlier, star.dimensions(changes))), part, replaces=parts)
+    loads = {row[0] for row in held.where(of_run).select(PART).distinct().collect()}
+    wh.silver.write(held.where(F.col(PART).isin(*loads) & ~of_run), F.col(PART), replaces=loads)
+    wh.releases.publish()
     return changes
 
 
@@ -49,8 +59,6 @@ def latest_good_run(runs: DataFrame) -> int | None:
 
 def back_out_run(spark: SparkSession, tables_dir: str, run_id: int | None = None, root: str | None = None) -> DataFrame:
     """Load all of bronze, then take out one run, by default the latest that succeeded."""
-    root = root or new_work_dir(spark, "back-out")
-    silver = SnapshotTable(spark, f"{root}/silver", SILVER_SCHEMA)
-    silver.publish(silver_sales(read_bronze(spark, tables_dir)))
-    star = build_star(spark, silver.read(), f"{root}/gold")
-    return back_out(star, silver, latest_good_run(read_copy_runs(spark, tables_dir)) if run_id is None else run_id)
+    wh = loaded_warehouse(spark, read_bronze(spark, tables_dir), root or new_work_dir(spark, "back-out"))
+    run_id = latest_good_run(read_copy_runs(spark, tables_dir)) if run_id is None else run_id
+    return back_out(wh, run_id)

@@ -1,69 +1,50 @@
-"""The date dimension, and the sales fact with its date key, for reports by year, quarter and month."""
+"""Jobs around the date dimension: the dimension itself, and a star loaded quarter by quarter with date keys."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from starforge.functions.scalars import sale_date
-from starforge.operators.keys import assign_surrogate_keys
-from starforge.operators.relational import max_key
-from starforge.operators.upsert import upsert_null_safe
 from starforge.plans.silver import silver_sales
-from starforge.plans.warehouse import DIMENSIONS, FACT_SCHEMA, StarSchema, fact_rows
+from starforge.plans.warehouse import DIM_DATE, StarSchema, build_star
+from starforge.schema import SILVER_SCHEMA
 from starforge.session import new_work_dir
-from starforge.sources.snapshots import SnapshotTable
+from starforge.sources.snapshots import BatchFolderTable
 from starforge.sources.tables import read_bronze
 
-DATE_KEY = "dim_date_key"
-DIM_DATE_SCHEMA = T.StructType(
-    [
-        T.StructField("Sale_Date", T.DateType()),
-        T.StructField("Year", T.ShortType()),
-        T.StructField("Quarter", T.ByteType()),
-        T.StructField("Month", T.ByteType()),
-        T.StructField("Day", T.ByteType()),
-        T.StructField(DATE_KEY, T.LongType()),
-    ]
-)
-DATED_FACT_SCHEMA = T.StructType([*FACT_SCHEMA.fields, T.StructField(DATE_KEY, T.LongType())])
-
-
-def date_members(silver: DataFrame) -> DataFrame:
-    """The distinct real dates of the sales; all other columns follow from the date, not from the sale."""
-    dates = silver.select(sale_date().alias("Sale_Date")).where(F.year("Sale_Date").between(1, 9999)).distinct()
-    return dates.select(
-        "Sale_Date",
-        F.year("Sale_Date").cast("smallint").alias("Year"),
-        F.quarter("Sale_Date").cast("tinyint").alias("Quarter"),
-        F.month("Sale_Date").cast("tinyint").alias("Month"),
-        F.day("Sale_Date").cast("tinyint").alias("Day"),
-    )
-
-
-def load_dates(table: SnapshotTable, silver: DataFrame) -> DataFrame:
-    """Add the dates not yet stored, numbered above the stored maximum in date order; stored keys stay."""
-    stored = table.read_or_empty()
-    new = date_members(silver).join(stored, "Sale_Date", "left_anti")
-    table.publish(stored.unionByName(assign_surrogate_keys(new, "Sale_Date", DATE_KEY, after=max_key(stored, DATE_KEY))))
-    return table.read()
-
-
-def load_dated_fact(table: SnapshotTable, star: StarSchema, dates: DataFrame, silver: DataFrame) -> DataFrame:
-    """Upsert the current sales with all five keys; a sale without a real date has a null date key."""
-    sales = fact_rows(silver, {spec.name: star.dimension(spec) for spec in DIMENSIONS}, also=("Year", "Month", "Day"))
-    dated = sales.withColumn("Sale_Date", sale_date()).join(dates.select("Sale_Date", DATE_KEY), "Sale_Date", "left")
-    table.publish(upsert_null_safe(table.read_or_empty(), dated, ["dim_transaction_key"]))
-    return table.read()
-
 
 def dim_date_load(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """Load the date dimension and the fact with date keys from all of bronze; return the dimension."""
-    root = root or new_work_dir(spark, "gold")
-    silver = silver_sales(read_bronze(spark, tables_dir))
-    star = StarSchema(spark, root)
-    star.load_dimensions(silver)
-    dates = load_dates(SnapshotTable(spark, f"{root}/dim_date", DIM_DATE_SCHEMA), silver)
-    load_dated_fact(SnapshotTable(spark, f"{root}/factsales_dated", DATED_FACT_SCHEMA), star, dates, silver)
-    return dates
+    """Build the star schema from all of bronze, date keys in the fact included; return the date dimension."""
+    return build_star(spark, silver_sales(read_bronze(spark, tables_dir)), root).dimension(DIM_DATE)
+
+
+def by_quarter(bronze: DataFrame) -> Iterator[tuple[str, DataFrame]]:
+    """The rows that arrived in each calendar quarter (UTC) as one load each, in time order, with the quarter's name."""
+    day = F.date_from_unix_date(F.floor(F.unix_micros("Ingested_At") / 86_400_000_000).cast("int"))
+    quarter = F.concat(F.year(day), F.lit("q"), F.quarter(day))
+    named = bronze.withColumn("_quarter", quarter)
+    for row in named.select("_quarter").distinct().orderBy("_quarter").collect():  # a few for each year
+        yield row[0], named.where(F.col("_quarter") == row[0]).drop("_quarter")
+
+
+def dated_star_load(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Load bronze one quarter at a time into the star schema; return the fact with its date key.
+
+    The load of a quarter that silver already holds adds no rows to it, so the last
+    quarter can be loaded again.
+    """
+    root = root or new_work_dir(spark, "dated")
+    star, silver = StarSchema(spark, f"{root}/gold"), BatchFolderTable(spark, f"{root}/silver", SILVER_SCHEMA)
+    for name, rows in by_quarter(read_bronze(spark, tables_dir)):
+        load_quarter(star, silver, name, silver_sales(rows))
+    return star.fact.read()
+
+
+def load_quarter(star: StarSchema, silver: BatchFolderTable, name: str, rows: DataFrame) -> None:
+    """Append one quarter to silver, then upsert the dimensions and the fact from it."""
+    if name not in silver.batches():
+        silver.append(rows, name)
+    star.load_dimensions(rows)
+    star.load_fact(rows)

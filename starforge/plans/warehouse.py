@@ -1,30 +1,34 @@
-"""The gold star schema: four dimensions with dense surrogate keys and one sales fact.
+"""The gold star schema: five dimensions with dense surrogate keys and one sales fact.
 
 Dimensions are type 1: a member keeps its key forever and its attributes are
 overwritten by the latest batch.  New members are numbered densely above the
 stored maximum, in natural-key order within a batch, so keys do not depend on
-partitioning.  Every table is published as an atomic snapshot
-(``SnapshotTable``); a load that stops half way leaves the previous snapshot in
-place and can simply be run again.
+partitioning.
+
+The small dimensions are rewritten by every load.  The transaction dimension and the fact,
+which grow with the sales, are kept in parts of their key (``PartedTable``): a load adds
+files for new sales and rewrites only the parts that hold sales it corrects.  Every
+table changes all at once, so a load that stops half way can simply be run again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starforge.functions.scalars import sku_prefix
+from starforge.functions.scalars import sale_date, sku_prefix
 from starforge.operators.keys import assign_surrogate_keys
 from starforge.operators.relational import max_key
-from starforge.operators.upsert import upsert_null_safe
+from starforge.operators.upsert import upsert_into
 from starforge.operators.versions import current_sales
 from starforge.plans.silver import silver_sales
 from starforge.session import checkpoint_root, new_work_dir
+from starforge.sources.parts import PartedTable
 from starforge.sources.snapshots import SnapshotTable
 from starforge.sources.tables import read_bronze
 
@@ -53,22 +57,35 @@ def _transaction_members(silver: DataFrame) -> DataFrame:
     return silver.where(F.col("Transaction_ID").isNotNull()).select("Transaction_ID").distinct()
 
 
+def _date_members(silver: DataFrame) -> DataFrame:
+    """The distinct real dates of the sales; all other columns follow from the date, not from the sale."""
+    dates = silver.select(sale_date().alias("Sale_Date")).where("Sale_Date IS NOT NULL").distinct()
+    return dates.select(
+        "Sale_Date",
+        F.year("Sale_Date").cast("smallint").alias("Year"),
+        F.quarter("Sale_Date").cast("tinyint").alias("Quarter"),
+        F.month("Sale_Date").cast("tinyint").alias("Month"),
+        F.day("Sale_Date").cast("tinyint").alias("Day"),
+    )
+
+
 @dataclass(frozen=True)
 class DimensionSpec:
-    """How one dimension is keyed and where its members come from."""
+    """How one dimension is keyed and where its members come from; columns are text unless ``types`` says otherwise."""
 
     name: str
     natural_key: str
     key: str
     attributes: tuple[str, ...]
     members: Callable[[DataFrame], DataFrame]
+    types: tuple[T.DataType, ...] = ()
 
     @property
     def schema(self) -> T.StructType:
-        fields = [T.StructField(self.natural_key, T.StringType())]
-        fields += [T.StructField(a, T.StringType()) for a in self.attributes]
-        fields.append(T.StructField(self.key, T.LongType()))
-        return T.StructType(fields)
+        names = [self.natural_key, *self.attributes]
+        types = self.types or [T.StringType()] * len(names)
+        fields = [T.StructField(name, kind) for name, kind in zip(names, types, strict=True)]
+        return T.StructType([*fields, T.StructField(self.key, T.LongType())])
 
     @property
     def columns(self) -> list[str]:
@@ -81,15 +98,30 @@ DIM_PRODUCT = DimensionSpec(
 DIM_STORE = DimensionSpec("dim_store", "Store_ID", "dim_store_key", ("StoreName",), _store_members)
 DIM_VENDOR = DimensionSpec("dim_vendor", "Vendor_ID", "dim_vendor_key", (), _vendor_members)
 DIM_TRANSACTION = DimensionSpec("dim_transaction", "Transaction_ID", "dim_transaction_key", (), _transaction_members)
+DIM_DATE = DimensionSpec(
+    "dim_date", "Sale_Date", "dim_date_key", ("Year", "Quarter", "Month", "Day"), _date_members,
+    (T.DateType(), T.ShortType(), T.ByteType(), T.ByteType(), T.ByteType()),
+)
+#: The dimensions whose natural keys stand in the sale itself; the date is put together from its parts.
 DIMENSIONS: tuple[DimensionSpec, ...] = (DIM_PRODUCT, DIM_STORE, DIM_VENDOR, DIM_TRANSACTION)
+ALL_DIMENSIONS = (*DIMENSIONS, DIM_DATE)
 
 FACT_KEYS = ("dim_product_key", "dim_store_key", "dim_transaction_key", "dim_vendor_key")
+FACT_COLUMNS = ("Revenue", "Units_Sold", *FACT_KEYS)
 FACT_SCHEMA = T.StructType(
     [T.StructField("Revenue", T.DecimalType(10, 2)), T.StructField("Units_Sold", T.IntegerType())]
-    + [T.StructField(k, T.LongType()) for k in FACT_KEYS]
+    + [T.StructField(k, T.LongType()) for k in (*FACT_KEYS, DIM_DATE.key)]
 )
 FACT_NAME = "factsales"
 
+#: Sales in one part of the fact and the transaction dimension: a few hundred MB.
+SALES_PER_PART = 10_000_000
+
+
+def part_of_key(sales_per_part: int) -> Column:
+    """The part of a transaction key; a fact row without one has a part of its own."""
+    return F.coalesce(F.floor(F.col(DIM_TRANSACTION.key) / sales_per_part).cast("string"), F.lit("none"))
+
 
 def classify_members(spec: DimensionSpec, members: DataFrame, current: DataFrame) -> DataFrame:
     """Stored and incoming members side by side, from one full outer join on the natural key.
@@ -128,41 +160,59 @@ def upsert_dimension(spec: DimensionSpec, members: DataFrame, current: DataFrame
     return stored.unionByName(keyed_new.select(*spec.columns)), classified
 
 
-def fact_rows(
-    sales: DataFrame, dims: dict[str, DataFrame], one_row_per_sale: bool = False, also: Sequence[str] = ()
-) -> DataFrame:
-    """One fact row per current sale: its measures and the four looked-up surrogate keys.
+def fact_rows(sales: DataFrame, dims: dict[str, DataFrame], one_row_per_sale: bool = False) -> DataFrame:
+    """One fact row per current sale: its measures and the five looked-up surrogate keys.
 
     Each lookup is a left join, so a sale whose natural key is null or unknown keeps
     a null key.  Dimensions small enough by the planner's size check are
     broadcast; the transaction dimension, as large as the fact, is joined by
     shuffle.  ``one_row_per_sale`` skips the reduction to current versions when
-    the input already holds one row per Transaction_ID (a validated batch).  ``also``
-    names further columns of the sales to carry along.
+    the input already holds one row per Transaction_ID (a validated batch).
     """
-    measures = ["Transaction_ID", "Product_SKU", "Store_ID", "Vendor_ID", "Revenue", "Units_Sold", *also]
-    cur = sales.select(*measures) if one_row_per_sale else current_sales(sales, measures[1:])
-    joined = cur
-    for spec in (DIM_PRODUCT, DIM_STORE, DIM_VENDOR, DIM_TRANSACTION):
+    needed = ["Transaction_ID", "Product_SKU", "Store_ID", "Vendor_ID", "Revenue", "Units_Sold", "Year", "Month", "Day"]
+    cur = sales.select(*needed) if one_row_per_sale else current_sales(sales, needed[1:])
+    joined = cur.withColumn(DIM_DATE.natural_key, sale_date())
+    for spec in (DIM_DATE, DIM_PRODUCT, DIM_STORE, DIM_VENDOR, DIM_TRANSACTION):
         joined = joined.join(dims[spec.name].select(spec.natural_key, spec.key), spec.natural_key, "left")
-    return joined.select("Revenue", "Units_Sold", *FACT_KEYS, *also)
+    return joined.select(*FACT_SCHEMA.fieldNames())
 
 
 class StarSchema:
-    """The gold tables under one root folder, each an atomic snapshot table."""
+    """The gold tables under one root folder; each of them changes all at once."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, sales_per_part: int = SALES_PER_PART):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.dims = {spec.name: SnapshotTable(spark, f"{self.root}/{spec.name}", spec.schema) for spec in DIMENSIONS}
-        self.fact = SnapshotTable(spark, f"{self.root}/{FACT_NAME}", FACT_SCHEMA)
+        self.sales_per_part = sales_per_part
+        self.dims: dict[str, SnapshotTable | PartedTable] = {
+            spec.name: SnapshotTable(spark, f"{self.root}/{spec.name}", spec.schema) for spec in ALL_DIMENSIONS if spec is not DIM_TRANSACTION
+        }
+        ids, key = DIM_TRANSACTION, DIM_TRANSACTION.key
+        self.dims[ids.name] = PartedTable(spark, f"{self.root}/{ids.name}", ids.schema, sort_by=[ids.natural_key])
+        self.fact = PartedTable(spark, f"{self.root}/{FACT_NAME}", FACT_SCHEMA, sort_by=[key])
 
     def dimension(self, spec: DimensionSpec) -> DataFrame:
-        return self.dims[spec.name].read_or_empty()
+        table = self.dims[spec.name]
+        return table.read() if isinstance(table, PartedTable) else table.read_or_empty()
+
+    def dimensions(self, sales: DataFrame | None = None) -> dict[str, DataFrame]:
+        """All dimensions by name; given some ``sales``, of the transactions only theirs.
+
+        The ids of a small load are broadcast, so that the stored transactions are
+        read but not shuffled.
+        """
+        dims = {spec.name: self.dimension(spec) for spec in ALL_DIMENSIONS}
+        if sales is not None:
+            ids = sales.select(DIM_TRANSACTION.natural_key)
+            dims[DIM_TRANSACTION.name] = dims[DIM_TRANSACTION.name].join(ids, DIM_TRANSACTION.natural_key, "left_semi")
+        return dims
 
     def load_members(self, spec: DimensionSpec, members: DataFrame) -> DataFrame:
         """Upsert ``members`` (one row per natural key, with attributes) and publish the result."""
         table = self.dims[spec.name]
+        if isinstance(table, PartedTable):
+            self._add_transactions(table, members)
+            return table.read()
         result, classified = upsert_dimension(spec, members, table.read_or_empty())
         try:
             table.publish(result)
@@ -170,36 +220,44 @@ class StarSchema:
             classified.unpersist()
         return table.read()
 
+    def _add_transactions(self, table: PartedTable, members: DataFrame) -> None:
+        """Add the transactions not yet stored; having no attributes, stored ones never change."""
+        spec, newest = DIM_TRANSACTION, max((int(part) for part in table.parts()), default=None)
+        new, last = members, 0
+        if newest is not None:
+            known = table.read().join(members, spec.natural_key, "left_semi")
+            new = members.join(known, spec.natural_key, "left_anti")
+            last = table.read([str(newest)]).agg(F.max(spec.key)).first()[0]
+        numbered = assign_surrogate_keys(new, spec.natural_key, spec.key, after=last)
+        table.write(numbered, part_of_key(self.sales_per_part))
+
     def load_dimension(self, spec: DimensionSpec, silver: DataFrame) -> DataFrame:
         """Create the dimension on the first load, upsert into it afterwards; return it read back."""
         return self.load_members(spec, spec.members(silver))
 
     def load_dimensions(self, silver: DataFrame) -> None:
-        """Upsert the four dimensions; they are independent, so their jobs are submitted together.
+        """Upsert all dimensions; they are independent, so their jobs are submitted together.
 
         Small dimensions then finish while the transaction dimension, as large as
         the fact, is still running, instead of each waiting for the one before.
         """
         checkpoint_root(self.spark)
-        with ThreadPoolExecutor(max_workers=len(DIMENSIONS)) as pool:
-            for future in [pool.submit(self.load_dimension, spec, silver) for spec in DIMENSIONS]:
+        with ThreadPoolExecutor(max_workers=len(ALL_DIMENSIONS)) as pool:
+            for future in [pool.submit(self.load_dimension, spec, silver) for spec in ALL_DIMENSIONS]:
                 future.result()
 
     def load_fact(self, silver: DataFrame, one_row_per_sale: bool = False) -> DataFrame:
         """Create the fact on the first load; upsert on the transaction key afterwards, so a corrected sale keeps one row."""
-        dims = {spec.name: self.dimension(spec) for spec in DIMENSIONS}
-        source = fact_rows(silver, dims, one_row_per_sale)
-        current = self.fact.read()
-        result = source if current is None else upsert_null_safe(current, source, ["dim_transaction_key"])
-        self.fact.publish(result)
+        dims = self.dimensions(silver if self.fact.exists() else None)
+        upsert_into(self.fact, fact_rows(silver, dims, one_row_per_sale), [DIM_TRANSACTION.key], lambda: part_of_key(self.sales_per_part))
         return self.fact.read()
 
     def enriched(self) -> DataFrame:
-        return fact_sales_enriched_of(self.fact.read_or_empty(), {s.name: self.dimension(s) for s in DIMENSIONS})
+        return fact_sales_enriched_of(self.fact.read(), {s.name: self.dimension(s) for s in DIMENSIONS})
 
 
 def build_star(spark: SparkSession, silver: DataFrame, root: str | None = None) -> StarSchema:
-    """Load all four dimensions and the fact from ``silver`` into a star schema at ``root``."""
+    """Load all dimensions and the fact from ``silver`` into a star schema at ``root``."""
     star = StarSchema(spark, root or new_work_dir(spark, "gold"))
     star.load_dimensions(silver)
     star.load_fact(silver)
@@ -228,8 +286,8 @@ dim_transaction_load = _dimension_job(DIM_TRANSACTION)
 
 
 def fact_sales_load(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """Build the four dimensions and the sales fact from silver; return the fact read back."""
-    return build_star(spark, _silver_of(spark, tables_dir), root).fact.read()
+    """Build the dimensions and the sales fact from silver; return the fact read back, without its date key."""
+    return build_star(spark, _silver_of(spark, tables_dir), root).fact.read().select(*FACT_COLUMNS)
 
 
 # ---------------------------------------------------------------- reports over the star

@@ -65,7 +65,7 @@ class SnapshotTable:
         names = self._fs.children()
         return sorted(int(name.removeprefix(SNAPSHOT_PREFIX)) for name in names if name.startswith(SNAPSHOT_PREFIX))
 
-    def _folder(self, number: int) -> str:
+    def path_of(self, number: int) -> str:
         return f"{self.root}/{SNAPSHOT_PREFIX}{number:06d}"
 
     def current_number(self) -> int | None:
@@ -75,11 +75,11 @@ class SnapshotTable:
 
     def current_path(self) -> str | None:
         number = self.current_number()
-        return None if number is None else self._folder(number)
+        return None if number is None else self.path_of(number)
 
     def read_number(self, number: int) -> DataFrame:
         """An earlier snapshot."""
-        return self.spark.read.parquet(self._folder(number))
+        return self.spark.read.parquet(self.path_of(number))
 
     def exists(self) -> bool:
         return self.current_path() is not None
@@ -106,7 +106,7 @@ class SnapshotTable:
         if self.schema is not None:
             df = df.select(*self.schema.fieldNames())
         every = self._numbers()
-        folder = self._folder((every[-1] + 1) if every else 1)
+        folder = self.path_of((every[-1] + 1) if every else 1)
         df.write.mode("errorifexists").parquet(folder)
         return folder
 

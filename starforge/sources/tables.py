@@ -53,11 +53,14 @@ def scan_or_empty(spark: SparkSession, name: str, schema: T.StructType) -> DataF
     return spark.createDataFrame([], schema)
 
 
-def create_table(spark: SparkSession, name: str, schema: T.StructType, path: str | None = None) -> DataFrame:
+def create_table(
+    spark: SparkSession, name: str, schema: T.StructType | str, path: str | None = None, partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Declare an empty typed Parquet table (idempotent)."""
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    cols = schema if isinstance(schema, str) else ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    parted = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
     location = f" LOCATION '{path}'" if path else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet{location}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet{parted}{location}")
     return spark.table(name)
 
 

@@ -6,13 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import assert_same_rows, duckdb_rows
+from starforge.functions.scalars import sale_date
+from starforge.operators.versions import current_sales
 from starforge.plans import back_out, corrections, dates, names, recovery
 from starforge.plans import sql as oracle
 from starforge.plans.copy_runs import read_copy_runs
+from starforge.plans.incremental import IncrementalLoad, Warehouse, new_warehouse
 from starforge.plans.silver import silver_sales
-from starforge.plans.warehouse import build_star
-from starforge.schema import SILVER_COLUMNS, SILVER_SCHEMA
-from starforge.sources.snapshots import SnapshotTable
+from starforge.plans.warehouse import DIM_DATE, DIM_TRANSACTION, StarSchema, build_star
+from starforge.schema import SILVER_COLUMNS
 from starforge.sources.tables import read_bronze
 
 
@@ -36,19 +38,21 @@ def test_sale_moved_to_another_store_keeps_one_fact_row(spark, sf0001, scratch_d
     assert star.enriched().where("Store_ID = 'ST9999'").count() == moved.select("Transaction_ID").distinct().count()
 
 
-def test_every_sale_has_one_dated_fact_row(spark, odd, scratch_dir):
+def test_every_sale_has_the_key_of_its_date(spark, odd, scratch_dir):
     dates.dim_date_load(spark, odd, scratch_dir)
-    fact = SnapshotTable(spark, f"{scratch_dir}/factsales_dated", dates.DATED_FACT_SCHEMA).read()
-    assert fact.count() == read_bronze(spark, odd).select("Transaction_ID").distinct().count()
-    assert 0 < fact.where("dim_date_key IS NULL").count() < fact.count() / 2
+    star = StarSchema(spark, scratch_dir)
+    ids = star.dimension(DIM_TRANSACTION)
+    dated = star.fact.read().join(ids, "dim_transaction_key").join(star.dimension(DIM_DATE), "dim_date_key", "left")
+    sales = current_sales(read_bronze(spark, odd), ["Year", "Month", "Day"]).select("Transaction_ID", sale_date().alias("Sale_Date"))
+    assert_same_rows(dated.select("Transaction_ID", "Sale_Date"), sales.toPandas())
 
 
 def test_older_dates_of_a_later_load_are_numbered_last(spark, scratch_dir):
-    table = SnapshotTable(spark, f"{scratch_dir}/dim_date", dates.DIM_DATE_SCHEMA)
+    star = StarSchema(spark, scratch_dir)
     parts = "Year smallint, Month tinyint, Day tinyint"
-    dates.load_dates(table, spark.createDataFrame([(2024, 2, 29), (2024, 1, 5), (2023, 2, 29), (0, 1, 1), (None, 1, 1)], parts))
+    star.load_dimension(DIM_DATE, spark.createDataFrame([(2024, 2, 29), (2024, 1, 5), (2023, 2, 29), (0, 1, 1), (None, 1, 1)], parts))
     for _ in range(2):
-        after = dates.load_dates(table, spark.createDataFrame([(2022, 7, 1), (2024, 1, 5)], parts))
+        after = star.load_dimension(DIM_DATE, spark.createDataFrame([(2022, 7, 1), (2024, 1, 5)], parts))
     keys = {row["Sale_Date"]: row["dim_date_key"] for row in after.collect()}
     assert keys == {dt.date(2024, 1, 5): 1, dt.date(2024, 2, 29): 2, dt.date(2022, 7, 1): 3}
 
@@ -82,14 +86,53 @@ def test_catching_up_equals_loading_everything(spark, odd, scratch_dir):
 
 
 def test_backed_out_run_leaves_no_trace(spark, odd, scratch_dir):
-    silver = SnapshotTable(spark, f"{scratch_dir}/silver", SILVER_SCHEMA)
-    silver.publish(silver_sales(read_bronze(spark, odd)))
-    star = build_star(spark, silver.read(), f"{scratch_dir}/gold")
+    changes = back_out.back_out_run(spark, odd, root=scratch_dir)
+    wh = Warehouse(spark, scratch_dir)
+    star, silver = wh.star, wh.silver
     run_id = back_out.latest_good_run(read_copy_runs(spark, odd))
-    changes = back_out.back_out(star, silver, run_id)
     others = silver_sales(read_bronze(spark, odd).where(F.col("Copy_Run_ID") != run_id))
     assert silver.read().count() == others.count()
     assert not changes.where("action = 'removed'").isEmpty()
     whole = build_star(spark, others, f"{scratch_dir}/others").enriched()
     assert_same_rows(star.enriched().select(FACT_BY_NAME), whole.select(FACT_BY_NAME).toPandas())
-    assert back_out.back_out(star, silver, run_id).isEmpty()
+    assert back_out.back_out(wh, run_id).isEmpty()
+
+
+def test_released_tables_change_together(spark, odd, scratch_dir):
+    """A run is withdrawn from a warehouse of ordinary loads; readers see it in both tables or in neither."""
+    wh = new_warehouse(spark, "", scratch_dir)
+    IncrementalLoad(wh, read_bronze(spark, odd)).run()
+    run_id = wh.silver.read().groupBy("Copy_Run_ID").count().orderBy(F.desc("count")).first()[0]
+    seen = []
+    publish = wh.silver.write
+
+    def watched(*args, **kwargs):
+        publish(*args, **kwargs)
+        seen.append((wh.releases.read("silver").count(), wh.releases.read("factsales").count()))
+
+    wh.silver.write = watched
+    before = wh.releases.read("silver").count()
+    removed = back_out.back_out(wh, run_id).count()
+    assert removed and seen == [(before, before)]
+    assert wh.releases.read("silver").count() == wh.releases.read("factsales").count() == before - removed
+
+
+def test_small_load_leaves_other_parts_alone(spark, sf0001, scratch_dir):
+    silver = silver_sales(read_bronze(spark, sf0001))
+    star = StarSchema(spark, scratch_dir, sales_per_part=500)
+    star.load_dimensions(silver)
+    star.load_fact(silver)
+    before = {name: set(table.folders()) for name, table in (("ids", star.dims["dim_transaction"]), ("fact", star.fact))}
+    sale = star.enriched().orderBy("Transaction_ID").first()["Transaction_ID"]
+    corrected = silver.where(F.col("Transaction_ID") == sale).withColumn("Revenue", F.lit(7).cast("decimal(10,2)"))
+    batch = corrected.unionByName(corrected.withColumn("Transaction_ID", F.lit("TXN999999999999")))
+    count = star.fact.read().count()
+    rewritten = []
+    for _ in range(2):  # the second load repeats the first and changes nothing
+        star.load_dimensions(batch)
+        star.load_fact(batch)
+        assert star.fact.read().count() == count + 1
+        assert star.enriched().where("Revenue = 7").select("Transaction_ID").distinct().count() == 2
+        rewritten.append({part for part, _ in before["fact"] - set(star.fact.folders())})
+    assert before["ids"] < set(star.dims["dim_transaction"].folders()) and len(before["fact"]) > 2
+    assert rewritten[0] == {"0"}
