@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm.common import ROW, by_row, documents, keyed, stored
+from starforge.llm.common import documents, stored
 
 #: 1 selects a word, 0 ignores it.  With at most one word in five changed, some five words in
 #: a row have at most one changed, and one of these masks fits the other four.
@@ -96,10 +96,10 @@ def overlaps(
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item, all columns kept."""
-    rows = keyed(docs)
-    found = overlaps(by_row(rows), benchmark).select(F.col("doc_id").alias(ROW)).distinct()
-    return rows.join(found, ROW, "left_anti").select(docs.columns)
+    """The documents that hold no benchmark item, all columns kept; equal texts share one decision."""
+    digest = F.unhex(F.md5(docs["text"].cast("string")))
+    found = overlaps(docs.select(digest.alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("digest")).distinct()
+    return docs.join(found, digest == found["digest"], "left_anti")
 
 
 def benchmark_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:

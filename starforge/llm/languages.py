@@ -147,6 +147,22 @@ def predict(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     return rows.mapInArrow(batches, "doc_id long, lang_pred string, score double")
 
 
+def keep_known(docs: DataFrame, filters: LanguageFilters, min_score: float = MIN_SCORE) -> DataFrame:
+    """The rows whose text has a learned language with at least ``min_score``, all columns kept."""
+    shared = docs.sparkSession.sparkContext.broadcast(filters)
+    at = docs.columns.index("text")
+
+    def known(text: str | None) -> bool:
+        name, score = judge(text, shared.value)
+        return name != UNKNOWN and score >= min_score
+
+    def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            yield part.filter(pa.array([known(text.as_py()) for text in part.column(at)], pa.bool_()))
+
+    return docs.mapInArrow(batches, docs.schema)
+
+
 def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's language, learned from two thirds of the labelled ones; the rest is marked ``held_out``."""
     docs = documents(spark, tables_dir)

@@ -69,9 +69,9 @@ def train(samples: DataFrame) -> list[float]:
     were seen, the second character's own frequency counts as ``PRIOR`` more.  Only ASCII pairs count; without samples all ratios
     are zero.  The result has 16,384 numbers whatever the input.
     """
+    paired = lambda chars: F.transform(F.sequence(F.lit(0), F.size(chars) - 2), lambda i: F.concat(chars[i], chars[i + 1]))
     pairs = samples.filter("length(token) > 1").select(
-        F.col("is_random").cast("int").alias("random"),
-        F.explode(F.transform(F.sequence(F.lit(1), F.length("token") - 1), lambda i: F.substr("token", i, F.lit(2)))).alias("pair"),
+        F.col("is_random").cast("int").alias("random"), F.explode(let(F.split("token", ""), paired)).alias("pair")
     )
     counts = pairs.filter(F.col("pair").rlike(r"^[\x21-\x7E]{2}$")).groupBy("pair").agg(
         F.sum("random").alias("random"), F.sum(1 - F.col("random")).alias("ordinary")
@@ -116,10 +116,13 @@ def labelled_samples(docs: DataFrame, size: int = SAMPLE_DOCUMENTS) -> DataFrame
 
 
 def _ratio(token: Column, table: Column) -> Column:
-    """Mean ratio over the token's character pairs."""
-    pairs = F.sequence(F.lit(1), F.length(token) - 1)
-    place = lambda i: F.ascii(F.substr(token, i, F.lit(1))) * 128 + F.ascii(F.substr(token, i + 1, F.lit(1)))
-    return F.aggregate(pairs, F.lit(0.0), lambda total, i: total + table[place(i)]) / (F.length(token) - 1)
+    """Mean ratio over the token's character pairs; the token is split once, so a long one takes time in proportion."""
+
+    def mean(codes: Column) -> Column:
+        pairs = F.sequence(F.lit(0), F.size(codes) - 2)
+        return F.aggregate(pairs, F.lit(0.0), lambda total, i: total + table[codes[i] * 128 + codes[i + 1]]) / (F.size(codes) - 1)
+
+    return let(F.transform(F.split(token, ""), F.ascii), mean)
 
 
 def with_spans(docs: DataFrame, ratios: Sequence[float], min_ratio: float = MIN_RATIO) -> DataFrame:

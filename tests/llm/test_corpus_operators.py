@@ -220,3 +220,11 @@ def test_stages_keep_null_and_repeated_ids(spark, docs):
     assert sorted(row["text"] for row in kept.collect()) == sorted([text, other, item])
     benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
     assert {row["text"] for row in contamination.without_benchmark(kept, benchmark).collect()} == {text, other}
+
+
+def test_a_very_long_token_takes_seconds(docs):
+    ratios = [0.0] * (128 * 128)
+    ratios[128 * ord("q") + ord("Z")] = 9.0
+    long = "qZ" * 500_000  # made up; a quadratic scan would take hours
+    found = by_id(secrets.with_spans(docs((1, f"see {long} here")), ratios), "secret_spans")
+    assert [tuple(span) for span in found[1][0]] == [(4, "random", 4 + len(long))]
