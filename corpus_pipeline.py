@@ -3,18 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starforge.llm import contamination, languages, pieces, secrets, simhash
-from starforge.llm.common import ROW, by_row, documents, keyed, tokenizer_path, written
+from starforge.llm.common import documents, tokenizer_path, written
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter and those whose letters fit no language the labelled ones teach."""
-    rows = keyed(docs)
-    found = languages.predict(by_row(rows), languages.train(docs))
-    kept = found.filter((found["lang_pred"] != languages.UNKNOWN) & (found["score"] >= languages.MIN_SCORE))
-    return rows.join(kept.select(F.col("doc_id").alias(ROW)), ROW, "left_semi").select(docs.columns)
+    return languages.keep_known(docs, languages.train(docs))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
