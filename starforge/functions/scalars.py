@@ -1,15 +1,10 @@
 """Column expressions shared by the jobs.
 
-Everything here is a built-in Spark expression that runs inside whole-stage code
-generation, except ``nfc``: Spark has no Unicode normalisation function, so it is
-a vectorised pandas UDF.  Jobs apply it to distinct names, never to every sale.
+Everything here is a built-in Spark expression that runs inside whole-stage code generation.
 """
 
 from __future__ import annotations
 
-import unicodedata
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -67,27 +62,6 @@ def expected_quarter(month: str | Column = "Month") -> Column:
     return F.floor((col_of(month).cast("int") + F.lit(2)) / F.lit(3)).cast("int")
 
 
-@F.pandas_udf(T.StringType())
-def nfc(text: pd.Series) -> pd.Series:
-    """Unicode canonical composition (NFC) of each value; nulls stay null."""
-    return text.map(lambda s: unicodedata.normalize("NFC", s) if isinstance(s, str) else None)
-
-
-def normalise_spacing(text: str | Column) -> Column:
-    """Unicode NFC, white space trimmed at both ends and inner runs collapsed to one space."""
-    return F.trim(F.regexp_replace(nfc(col_of(text)), r"\s+", " "))
-
-
-def name_match_key(text: str | Column) -> Column:
-    """``normalise_spacing`` then lower case: names differing only in case, spacing or form fall together."""
-    return F.lower(normalise_spacing(text))
-
-
-def value_match_key(text: str | Column) -> Column:
-    """Unicode NFC, trimmed, lower-cased, with spaces and hyphens removed (for coded values)."""
-    return F.regexp_replace(F.lower(F.trim(nfc(col_of(text)))), r"[ \-]", "")
-
-
 # An integer literal: an optional minus sign and digits, nothing else.
 INTEGER_LITERAL = r"\A-?[0-9]+\z"
 

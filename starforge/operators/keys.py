@@ -1,4 +1,4 @@
-"""Surrogate keys: look them up, and number new members densely without a single-task window.
+"""Surrogate keys: number new members densely without a single-task window.
 
 A ``row_number()`` over an unpartitioned window would send every new member to
 one task, which fails for a dimension as large as the fact.  Instead new members
@@ -25,19 +25,9 @@ from starforge.session import checkpoint_root
 _RECORD_BITS = 33
 
 
-def lookup_keys(members: DataFrame, dim: DataFrame, natural_key: str, key: str) -> DataFrame:
-    """Attach the stored surrogate key, or null; attributes come from ``members``."""
-    return members.join(dim.select(natural_key, key), natural_key, "left")
-
-
-def filter_existing(looked_up: DataFrame, key: str) -> DataFrame:
-    """Members that already have a surrogate key."""
-    return looked_up.where(F.col(key).isNotNull())
-
-
-def filter_new(looked_up: DataFrame, key: str) -> DataFrame:
-    """Members without a surrogate key, with the key column dropped."""
-    return looked_up.where(F.col(key).isNull()).drop(key)
+def max_key(dim: DataFrame, key: str) -> Column:
+    """Highest surrogate key of a dimension, 0 when it is empty, as a scalar subquery column."""
+    return dim.agg(F.coalesce(F.max(key), F.lit(0)).cast("long")).scalar()
 
 
 def assign_surrogate_keys(

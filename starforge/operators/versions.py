@@ -38,22 +38,6 @@ def latest_by(
     return df.groupBy(*keys).agg(chosen).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in carried]).select(*columns)
 
 
-def earliest_by(
-    df: DataFrame,
-    key: str | Sequence[str],
-    order: Sequence[str],
-    columns: Sequence[str] | None = None,
-) -> DataFrame:
-    """One row per key: the row whose ``order`` tuple is least."""
-    keys = [key] if isinstance(key, str) else list(key)
-    columns = list(columns) if columns is not None else df.columns
-    carried = [c for c in columns if c not in keys]
-    if not carried:
-        return df.select(*keys).distinct()
-    chosen = F.min_by(F.struct(*carried), F.struct(*order)).alias("_v")
-    return df.groupBy(*keys).agg(chosen).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in carried]).select(*columns)
-
-
 def current_sales(bronze: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per distinct ``Transaction_ID`` (compared exactly): its latest version.
 
@@ -64,10 +48,3 @@ def current_sales(bronze: DataFrame, columns: Sequence[str] | None = None) -> Da
         columns = ["Transaction_ID", *columns]
     needed = list(dict.fromkeys([*columns, *VERSION_ORDER]))
     return latest_by(bronze.select(*needed), "Transaction_ID", VERSION_ORDER, columns)
-
-
-def first_arrivals(bronze: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """One row per ``Transaction_ID``: the first copy to arrive (earliest ingest, then lowest run)."""
-    columns = list(columns) if columns is not None else list(BRONZE_COLUMNS)
-    needed = list(dict.fromkeys([*columns, *VERSION_ORDER]))
-    return earliest_by(bronze.select(*needed), "Transaction_ID", VERSION_ORDER, columns)

@@ -210,9 +210,16 @@ def channel_propensity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def monthly_units_history(cur: DataFrame) -> DataFrame:
-    """Units per (Store_ID, Category, Year, Month) with a running month index."""
+    """Units per (Store_ID, Category, Year, Month) with a running month index.
+
+    Categories that differ only in case and outer spaces are one, under the commonest spelling.
+    """
+    folded = F.lower(F.trim("Category"))
+    counted = cur.where("Category IS NOT NULL").groupBy("Category").count()
+    spelling = counted.groupBy(folded.alias("_category")).agg(F.max_by("Category", F.struct("count", "Category")).alias("_spelling"))
+    known = cur.join(spelling, folded == F.col("_category")).withColumn("Category", F.col("_spelling"))
     return (
-        cur.where(
+        known.where(
             F.col("Store_ID").isNotNull() & F.col("Category").isNotNull() & F.col("Year").isNotNull()
             & F.col("Month").between(1, 12)
         )

@@ -428,9 +428,10 @@ def price_outliers_report(cur: DataFrame, factor: float = 3.0, min_sales: int =
         .where((F.col("n") >= min_sales) & (F.col("median") > 0))
         .select("Product_SKU", F.col("median").alias("median_price"))
     )
-    flagged = priced.join(medians, "Product_SKU").where(
-        (F.col("unit_price") > F.col("median_price") * factor) | (F.col("unit_price") < F.col("median_price") / factor)
-    )
+    # rounded, as 0.7 * 3 is a little under 2.1 in binary; a price of nothing or less is always too low
+    times = lambda a, b: F.round(F.col(a) / F.col(b), 12) > factor
+    too_low = F.when(F.col("unit_price") > 0, times("median_price", "unit_price")).otherwise(F.lit(True))
+    flagged = priced.join(medians, "Product_SKU").where(times("unit_price", "median_price") | too_low)
     return flagged.select(
         "Transaction_ID",
         "Product_SKU",

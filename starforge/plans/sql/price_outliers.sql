@@ -13,4 +13,4 @@ m AS (
 )
 SELECT r.Transaction_ID, r.Product_SKU, r.unit_price, m.median_price, r.unit_price / m.median_price AS ratio
 FROM r JOIN m USING (Product_SKU)
-WHERE r.unit_price > m.median_price * 3 OR r.unit_price < m.median_price / 3
+WHERE round(r.unit_price / m.median_price, 12) > 3 OR r.unit_price <= 0 OR round(m.median_price / r.unit_price, 12) > 3

@@ -22,8 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starforge.functions.scalars import sale_date, sku_prefix
-from starforge.operators.keys import assign_surrogate_keys
-from starforge.operators.relational import max_key
+from starforge.operators.keys import assign_surrogate_keys, max_key
 from starforge.operators.upsert import upsert_into
 from starforge.operators.versions import current_sales
 from starforge.plans.silver import silver_sales

@@ -160,3 +160,13 @@ def test_store_clustering_assigns_every_store(spark, odd):
     stores = duckdb_rows(odd, CURRENT + "SELECT DISTINCT Store_ID FROM cur WHERE Store_ID IS NOT NULL AND Revenue IS NOT NULL AND Category IS NOT NULL")
     assert {r.Store_ID for r in got} == set(stores.Store_ID)
     assert {r.cluster for r in got} <= {0, 1, 2}
+
+
+def test_forecast_joins_spellings_and_follows_the_season(spark):
+    # made-up sales: two stores sell three times as much every December as in other months
+    rows = [(store, "Audio" if month % 4 else " audio", year, month, 30 if month == 12 else 10)
+            for store in ("S1", "S2") for year in (2021, 2022, 2023) for month in range(1, 13) if (year, month) < (2023, 12)]
+    frame = spark.createDataFrame(rows, "Store_ID string, Category string, Year smallint, Month tinyint, Units_Sold int")
+    got = {(r.Store_ID, r.Category, r.Year, r.Month): r.forecast_units for r in analytics.monthly_units_forecast_of(frame).collect()}
+    assert set(got) == {(s, "Audio", y, m) for s in ("S1", "S2") for y, m in ((2023, 12), (2024, 1), (2024, 2))}
+    assert got["S1", "Audio", 2023, 12] > 2 * got["S1", "Audio", 2024, 1]

@@ -1,38 +1,15 @@
-"""Relational helpers and key lookups on small hand-made frames."""
+"""Surrogate keys and upserts on small hand-made frames."""
 
 import pytest
 from pyspark.sql import functions as F
 
-from starforge.operators import keys, relational, upsert
+from starforge.operators import keys, upsert
 from starforge.sources.parts import PartedTable
 
 
-def test_relational_helpers(spark):
-    # made-up rows, including a null group and a repeated member
-    df = spark.createDataFrame(
-        [(2024, "A", 3), (2024, "A", 2), (2024, None, 1), (2023, "B", 5), (2023, "B", None)],
-        "Year int, StoreName string, Units_Sold int",
-    )
-    summed = {(r.Year, r.StoreName): r.total for r in relational.sum_by(df, ["Year", "StoreName"], "Units_Sold", "total").collect()}
-    assert summed == {(2024, "A"): 5, (2024, None): 1, (2023, "B"): 5}
-    assert relational.distinct_members(df, ["Year", "StoreName"]).count() == 3
-    ordered = relational.sort_by(df, ["Year", "Units_Sold"], [True, False]).collect()
-    assert [(r.Year, r.Units_Sold) for r in ordered] == [(2023, 5), (2023, None), (2024, 3), (2024, 2), (2024, 1)]
-    assert relational.project(df, ["Year", F.lit("x").alias("tag")]).columns == ["Year", "tag"]
-    assert relational.union_members(df, df).count() == 10
-    txns = spark.createDataFrame([("TXN2",), ("TXN10",), (" TXN1",)], "Transaction_ID string")
-    assert relational.min_cursor(txns).first()[0] == " TXN1"
+def test_highest_key_of_an_empty_dimension(spark):
     empty = spark.createDataFrame([], "k long")
-    assert spark.range(1).select(relational.max_key(empty, "k").alias("m")).first().m == 0
-
-
-def test_lookup_and_classify(spark):
-    members = spark.createDataFrame([("S1", "East"), ("S2", "North"), (None, "Nowhere")], "Store_ID string, StoreName string")
-    dim = spark.createDataFrame([("S2", "Old", 7)], "Store_ID string, StoreName string, dim_store_key long")
-    looked = keys.lookup_keys(members, dim, "Store_ID", "dim_store_key")
-    assert sorted((r.Store_ID or "", r.StoreName) for r in keys.filter_existing(looked, "dim_store_key").collect()) == [("S2", "North")]
-    new = keys.filter_new(looked, "dim_store_key")
-    assert "dim_store_key" not in new.columns and new.count() == 2
+    assert spark.range(1).select(keys.max_key(empty, "k").alias("m")).first().m == 0
 
 
 def test_upserts(spark):

@@ -51,6 +51,15 @@ def test_a_third_of_the_median_is_no_outlier(spark):
     assert [row["Transaction_ID"] for row in found.collect()] == ["T6"]
 
 
+def test_three_times_the_median_is_no_outlier(spark):
+    # made-up sales of one product; 0.7 * 3 is less than 2.1 in binary
+    prices = ["0.70"] * 5 + ["2.10", "2.11", "0.00", "-0.70"]
+    sales = [(f"T{i}", "A-1", price, 1) for i, price in enumerate(prices)]
+    frame = spark.createDataFrame(sales, "Transaction_ID string, Product_SKU string, Revenue string, Units_Sold int")
+    found = reports.price_outliers_report(frame.withColumn("Revenue", frame["Revenue"].cast("decimal(10,2)")))
+    assert sorted(row["Transaction_ID"] for row in found.collect()) == ["T6", "T7", "T8"]
+
+
 @pytest.mark.parametrize("bands", [1, 3, 1000])
 def test_exact_medians(spark, bands):
     draw = random.Random(bands)
