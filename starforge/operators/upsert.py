@@ -44,16 +44,18 @@ def upsert(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     return upsert_null_safe(target, source, [key])
 
 
-def upsert_into(table: PartedTable, source: DataFrame, keys: Sequence[str], part: Callable[[], Column]) -> None:
+def upsert_into(table: PartedTable, source: DataFrame, keys: Sequence[str], part: Callable[[], Column], unique: bool = False) -> None:
     """Upsert into a stored table, rewriting only parts that hold a match; other new rows are added in new files.
 
     ``part`` tells the part by the merge keys, so a match lies in the part of its source row.
+    ``unique`` says that the source was grouped by its keys, which spares the check for repeated ones.
     """
-    columns = table.schema.fieldNames()
+    source = source.select(*table.schema.fieldNames())
+    source = source if unique else each_key_once(source, keys)
     if not table.exists():
-        table.write(each_key_once(source.select(*columns), keys), part())
+        table.write(source, part())
         return
-    source = each_key_once(source.select(*columns), keys).persist()
+    source = source.persist()
     try:
         near = {str(row[0]) for row in source.select(part()).distinct().collect()}  # at most one for each part
         held = table.read(near, with_part=True)

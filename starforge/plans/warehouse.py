@@ -248,7 +248,8 @@ class StarSchema:
     def load_fact(self, silver: DataFrame, one_row_per_sale: bool = False) -> DataFrame:
         """Create the fact on the first load; upsert on the transaction key afterwards, so a corrected sale keeps one row."""
         dims = self.dimensions(silver if self.fact.exists() else None)
-        upsert_into(self.fact, fact_rows(silver, dims, one_row_per_sale), [DIM_TRANSACTION.key], lambda: part_of_key(self.sales_per_part))
+        rows, part = fact_rows(silver, dims, one_row_per_sale), lambda: part_of_key(self.sales_per_part)
+        upsert_into(self.fact, rows, [DIM_TRANSACTION.key], part, unique=not one_row_per_sale)
         return self.fact.read()
 
     def enriched(self) -> DataFrame:
