@@ -10,12 +10,20 @@ from starforge.plans.copy_runs import read_copy_runs, run_order
 from starforge.plans.incremental import Warehouse, loaded_warehouse
 from starforge.plans.warehouse import DIM_TRANSACTION, fact_rows, part_of_key
 from starforge.session import checkpoint_root, new_work_dir
-from starforge.sources.parts import PART
+from starforge.sources.parts import PART, PartedTable
 from starforge.sources.tables import read_bronze
 
 CHANGES = "Transaction_ID string, action string, Revenue decimal(10,2), Units_Sold int"
 
 
+def remove_from_silver(silver: PartedTable, run_id: int) -> None:
+    """Rewrite the loads that hold rows of a copy run without them; a run without rows changes nothing."""
+    held, of_run = silver.read(with_part=True), F.col("Copy_Run_ID") == run_id
+    loads = {row[0] for row in held.where(of_run).select(PART).distinct().collect()}
+    if loads:
+        silver.write(held.where(F.col(PART).isin(*loads) & ~of_run), F.col(PART), replaces=loads)
+
+
 def back_out(wh: Warehouse, run_id: int) -> DataFrame:
     """Remove a copy run's rows from silver and leave the fact as if they had never come.
 
@@ -46,8 +54,7 @@ def back_out(wh: Warehouse, run_id: int) -> DataFrame:
     parts = {row[0] for row in stale.select(part).distinct().collect()}
     kept = star.fact.read(parts).join(stale, key, "left_anti")
     star.fact.write(kept.unionByName(fact_rows(earlier, star.dimensions(changes))), part, replaces=parts)
-    loads = {row[0] for row in held.where(of_run).select(PART).distinct().collect()}
-    wh.silver.write(held.where(F.col(PART).isin(*loads) & ~of_run), F.col(PART), replaces=loads)
+    remove_from_silver(wh.silver, run_id)
     wh.releases.publish()
     return changes
 

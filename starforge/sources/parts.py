@@ -59,6 +59,20 @@ class PartedTable:
             columns = [*columns, F.regexp_extract("_metadata.file_path", f"/{PART}=([^/]+)/", 1).alias(PART)]
         return rows.select(*columns)
 
+    def compare(self, since: int | None, until: int) -> tuple[DataFrame, DataFrame]:
+        """The rows of files that only one of two listings holds, and those of files in both.
+
+        ``in_old`` and ``in_new`` tell which listing a row's file is in; ``since`` is None before the first write.
+        """
+        old, new = set() if since is None else set(self.folders(since)), set(self.folders(until))
+
+        def rows(folders: set[tuple[str, str]], in_old: bool, in_new: bool) -> DataFrame:
+            paths = sorted(f"{self.root}/{folder}" for _, folder in folders)
+            found = self.spark.read.schema(self.schema).parquet(*paths) if paths else self.spark.createDataFrame([], self.schema)
+            return found.withColumns({"in_old": F.lit(in_old), "in_new": F.lit(in_new)})
+
+        return rows(old - new, True, False).unionByName(rows(new - old, False, True)), rows(old & new, True, True)
+
     def write(self, rows: DataFrame, part: Column, replaces: Collection[str] = ()) -> set[str]:
         """Add ``rows``, each to the part that ``part`` names; the parts in ``replaces`` lose what they held.
 
