@@ -13,6 +13,8 @@ continuously with a processing-time trigger.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,6 +23,7 @@ from starforge.functions.scalars import sale_date, utc_wall_clock, with_silver_c
 from starforge.operators.contract import with_rules
 from starforge.schema import BRONZE_COLUMNS, BRONZE_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA
 from starforge.session import new_work_dir
+from starforge.sources.parts import PartedTable
 from starforge.sources.snapshots import BatchFolderTable, SnapshotTable
 from starforge.sources.tables import table_path
 
@@ -102,16 +105,39 @@ def stream_late_sales_alerts(spark: SparkSession, tables_dir: str, root: str | N
 # ---------------------------------------------------------------- first copy wins, and the contract
 
 
-def _batch_id(batch_id: int) -> str:
-    return f"{batch_id:012d}"
+#: Ids that begin with the same characters share a block; of 15 characters, 9 leave a million ids.
+BLOCK_CHARACTERS = 9
+SEEN_BLOCKS = 4096
+SEEN_SCHEMA = T.StructType([BRONZE_SCHEMA["Transaction_ID"]])
+
+
+class CheckedBatches:
+    """The batches a stream wrote, and the ids in them in blocks, so that a batch reads only the blocks it needs.
+
+    Ids grow with time, so a batch lies in the newest blocks and, for late rows, in a few others.
+    """
+
+    def __init__(self, run: StreamRun, schema: T.StructType):
+        self.output = BatchFolderTable(run.spark, run.output, schema)
+        self.seen = PartedTable(run.spark, f"{run.root}/seen_ids", SEEN_SCHEMA)
+        self._block = F.concat(F.lit("b"), F.pmod(F.xxhash64(F.left("Transaction_ID", F.lit(BLOCK_CHARACTERS))), F.lit(SEEN_BLOCKS)))
 
+    def sink(self, check: Callable[[DataFrame, DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+        """A sink that writes ``check(batch, ids of earlier batches)``.
 
-def _earlier_batches(spark: SparkSession, table: BatchFolderTable, batch_id: int, schema: T.StructType) -> DataFrame:
-    """Rows that batches before ``batch_id`` wrote: the ids the stream has already seen."""
-    folders = [f"{table.root}/batch={b}" for b in table.batches() if b < _batch_id(batch_id)]
-    if not folders:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*folders)
+        The ids are noted after the batch is written.  A batch that is run again finds its
+        folder, writes no row twice and only notes its ids, which the next batch relies on.
+        """
+
+        def write(batch: DataFrame, batch_id: int) -> None:
+            name = f"{batch_id:012d}"
+            if name not in self.output.batches():
+                blocks = {row[0] for row in batch.select(self._block).distinct().collect()}  # SEEN_BLOCKS at most
+                self.output.append(check(batch, self.seen.read(blocks)), name)
+            written = batch.sparkSession.read.schema(SEEN_SCHEMA).parquet(f"{self.output.root}/batch={name}")
+            self.seen.write(written.where("Transaction_ID IS NOT NULL").distinct(), self._block)
+
+        return write
 
 
 def first_copies_of(batch: DataFrame, seen_ids: DataFrame) -> DataFrame:
@@ -129,17 +155,6 @@ def first_copies_of(batch: DataFrame, seen_ids: DataFrame) -> DataFrame:
     return first.join(seen_ids.select("Transaction_ID"), "Transaction_ID", "left_anti").select(*BRONZE_COLUMNS)
 
 
-def _dedup_sink(table: BatchFolderTable):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        name = _batch_id(batch_id)
-        if name in table.batches():
-            return  # this batch was fully written before a restart
-        seen = _earlier_batches(batch.sparkSession, table, batch_id, BRONZE_SCHEMA)
-        table.append(first_copies_of(batch, seen), name)
-
-    return write
-
-
 def stream_dedup_transactions(spark: SparkSession, tables_dir: str, root: str | None = None,
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Pass each Transaction_ID on once, the first copy to arrive winning, across restarts.
@@ -150,10 +165,10 @@ def stream_dedup_transactions(spark: SparkSession, tables_dir: str, root: str |
     writes nothing, so no id is emitted twice.
     """
     run = StreamRun(spark, root, "dedup")
-    table = BatchFolderTable(spark, run.output, BRONZE_SCHEMA)
+    batches = CheckedBatches(run, BRONZE_SCHEMA)
     stream = read_bronze_stream(spark, tables_dir, max_files_per_trigger=max_files_per_trigger).select(*BRONZE_COLUMNS)
-    _to_batches(stream, run.checkpoint, _dedup_sink(table), "dedup_transactions")
-    return table.read()
+    _to_batches(stream, run.checkpoint, batches.sink(first_copies_of), "dedup_transactions")
+    return batches.output.read()
 
 
 CHECKED_STREAM_SCHEMA = T.StructType(
@@ -183,17 +198,6 @@ def check_batch(batch: DataFrame, seen_ids: DataFrame) -> DataFrame:
     return checked.withColumn("status", status).select(*CHECKED_STREAM_SCHEMA.fieldNames())
 
 
-def _contract_sink(table: BatchFolderTable):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        name = _batch_id(batch_id)
-        if name in table.batches():
-            return
-        seen = _earlier_batches(batch.sparkSession, table, batch_id, CHECKED_STREAM_SCHEMA)
-        table.append(check_batch(batch, seen), name)
-
-    return write
-
-
 def stream_contract_quarantine(spark: SparkSession, tables_dir: str, root: str | None = None,
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Validate bronze as it streams in; valid rows and the quarantine are written per batch.
@@ -201,10 +205,10 @@ def stream_contract_quarantine(spark: SparkSession, tables_dir: str, root: str |
     Returns the quarantine; ``valid_stream_output`` reads the rows passed on.
     """
     run = StreamRun(spark, root, "contract_stream")
-    table = BatchFolderTable(spark, run.output, CHECKED_STREAM_SCHEMA)
+    batches = CheckedBatches(run, CHECKED_STREAM_SCHEMA)
     stream = read_bronze_stream(spark, tables_dir, max_files_per_trigger=max_files_per_trigger)
-    _to_batches(stream, run.checkpoint, _contract_sink(table), "contract_quarantine")
-    written = table.read()
+    _to_batches(stream, run.checkpoint, batches.sink(check_batch), "contract_quarantine")
+    written = batches.output.read()
     return written.where(F.col("status") == "quarantine").select("Transaction_ID", "Copy_Run_ID", "Ingested_At", "rules")
 
 
@@ -239,34 +243,36 @@ def _merge_updates(table: SnapshotTable, keys: list[str]):
 
 
 def hourly_ingest(stream: DataFrame) -> DataFrame:
-    """Rows, revenue, units and distinct runs per tumbling UTC hour of Ingested_At."""
+    """Rows, revenue and units per tumbling UTC hour of Ingested_At and copy run; the state holds numbers only."""
     return (
         stream.withWatermark("Ingested_At", "1 hour")
-        .groupBy(F.window("Ingested_At", "1 hour"))
+        .groupBy(F.window("Ingested_At", "1 hour"), "Copy_Run_ID")
         .agg(
             F.count(F.lit(1)).alias("rows"),
             F.sum("Revenue").cast("decimal(20,2)").alias("revenue"),
             F.sum("Units_Sold").cast("long").alias("units"),
-            F.collect_set("Copy_Run_ID").alias("_runs"),
-        )
-        .select(
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
-            "rows",
-            "revenue",
-            "units",
-            F.size("_runs").cast("long").alias("runs"),
         )
+        .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "Copy_Run_ID", "rows", "revenue", "units")
+    )
+
+
+def hourly_totals(by_run: DataFrame) -> DataFrame:
+    """The hours with the figures of their runs added up, and how many runs there were."""
+    return by_run.groupBy("window_start", "window_end").agg(
+        F.sum("rows").alias("rows"),
+        F.sum("revenue").cast("decimal(20,2)").alias("revenue"),
+        F.sum("units").alias("units"),
+        F.count("Copy_Run_ID").alias("runs"),
     )
 
 
 def stream_hourly_ingest_revenue(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """Hourly ingest throughput; updated windows are merged into the result table each batch."""
+    """Hourly ingest throughput; each batch merges the hours and runs it changed into the stored table."""
     run = StreamRun(spark, root, "hourly_ingest")
     table = SnapshotTable(spark, run.output)
     query = hourly_ingest(read_bronze_stream(spark, tables_dir))
-    _to_batches(query, run.checkpoint, _merge_updates(table, ["window_start"]), "hourly_ingest_revenue", "update")
-    return table.read()
+    _to_batches(query, run.checkpoint, _merge_updates(table, ["window_start", "Copy_Run_ID"]), "hourly_ingest_revenue", "update")
+    return hourly_totals(table.read())
 
 
 def store_running_totals(stream: DataFrame) -> DataFrame:

@@ -96,3 +96,27 @@ def test_daily_revenue_closes_days_after_watermark(spark, odd, scratch_dir):
         # a closed day is at least the lateness before the newest sale date, and never over-counts
         assert (last_day - day).days >= 3
         assert row.sales <= totals[day].sales
+
+
+def test_batch_reads_only_its_blocks_of_ids(spark, odd, scratch_dir, monkeypatch):
+    """A batch cut off before its ids were noted is noted when run again, and writes no row twice."""
+    batches = jobs.CheckedBatches(jobs.StreamRun(spark, scratch_dir, "blocks"), jobs.BRONZE_SCHEMA)
+    bronze = spark.read.parquet(os.path.join(odd, "bronze_sales.parquet")).select(*jobs.BRONZE_COLUMNS)
+    low, high = (bronze.where(condition) for condition in ("Transaction_ID < 'TXN000002000000'", "Transaction_ID >= 'TXN000002000000'"))
+    opened = []
+
+    def check(batch, seen):
+        opened.append(seen.count())
+        return jobs.first_copies_of(batch, seen)
+
+    write = batches.sink(check)
+    noted = batches.seen.write
+    monkeypatch.setattr(batches.seen, "write", lambda *args: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        write(low, 0)
+    monkeypatch.setattr(batches.seen, "write", noted)
+    for number, batch in enumerate([low, high, low]):
+        write(batch, number)
+    firsts = low.select("Transaction_ID").distinct().count()
+    assert opened == [0, 0, firsts]
+    assert batches.output.read().count() == bronze.select("Transaction_ID").distinct().count()
