@@ -73,7 +73,8 @@ def overlaps(
     reported once.
     """
     items = benchmark.select("item_id", _codes(F.col("text")).alias("codes")).filter(F.size("codes") >= MIN_ITEM).distinct()
-    seeds = _windows(items).select("window", "item_id", F.col("codes").alias("item"), F.col("at").alias("item_at")).distinct()
+    items = stored(items.withColumn("item", F.monotonically_increasing_id()))
+    seeds = _windows(items).select("window", "item", F.size("codes").alias("n_item"), F.col("at").alias("item_at")).distinct()
     passes = seeds.count() // windows_at_once + 1
     texts = _windows(docs.select("doc_id", _codes(F.col("text")).alias("codes")))
 
@@ -81,12 +82,12 @@ def overlaps(
         some = seeds.filter(F.pmod(F.hash("window"), F.lit(passes)) == k)
         hits = texts.join(F.broadcast(some), "window")  # about windows_at_once short rows, by the count above
         start = F.col("at") - F.col("item_at")
-        beside = F.slice("codes", F.greatest(start, F.lit(0)) + 1, F.size("item"))
-        return hits.select("doc_id", "item_id", start.alias("start"), "item", beside.alias("beside")).distinct()
+        beside = F.slice("codes", F.greatest(start, F.lit(0)) + 1, F.col("n_item"))
+        return hits.select("doc_id", "item", start.alias("start"), beside.alias("beside")).distinct()
 
     places = stored(reduce(DataFrame.unionAll, map(search, range(passes))))  # before the comparison, which would slow the search
-    agreed = _agreement(F.col("beside"), F.col("item"), F.least("start", F.lit(0)))
-    found = places.select("doc_id", "item_id", "start", F.size("item").alias("n_item"), agreed.alias("found")).filter(
+    agreed = _agreement(F.col("beside"), F.col("codes"), F.least("start", F.lit(0)))
+    found = places.join(items, "item").select("doc_id", "item_id", "start", F.size("codes").alias("n_item"), agreed.alias("found")).filter(
         (F.col("found.same") >= min_share * F.col("n_item")) | (F.col("found.best") >= min_run)
     )
     best = F.max(F.struct("found.same", -F.col("start"), "n_item"))

@@ -2,8 +2,9 @@
 
 The sizes are balanced by differencing: two partial divisions, each a list of shard
 loads, are joined with the largest load of one on the smallest of the other, the
-widest-spread ones first.  Buckets of texts are divided in parallel this way, and the
-buckets' own divisions, one short row each, are joined by the same rule.
+widest-spread ones first.  Buckets of texts are divided in parallel this way.  The buckets'
+own divisions are joined by the same rule, a fixed number of them in each task, until one
+is left.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from starforge.llm.common import documents, stored
 SHARDS = 8
 #: Groups of equal texts that one task divides, on average.
 BUCKET_GROUPS = 20_000
+#: Buckets whose divisions one task joins.
+BUCKETS_JOINED = 10_000
 
 
 def difference(loads: np.ndarray) -> np.ndarray:
@@ -59,7 +62,37 @@ def difference(loads: np.ndarray) -> np.ndarray:
     return out
 
 
-def assign(docs: DataFrame, shards: int = SHARDS, bucket_groups: int = BUCKET_GROUPS) -> DataFrame:
+def join_buckets(divided: DataFrame, buckets: int, shards: int, width: int) -> DataFrame:
+    """The ``shard`` of every ``bucket`` and ``place`` in ``divided``, which has the ``load`` of each.
+
+    ``buckets`` is how many there are at most, numbered from 0.  Each level joins ``width`` of them into one.
+    """
+
+    def join(group: pd.DataFrame) -> pd.DataFrame:
+        names, rows = np.unique(group["bucket"], return_inverse=True)
+        loads = np.zeros((len(names), shards), np.int64)
+        loads[rows, group["place"]] = group["load"]
+        return group.assign(into=difference(loads)[rows, group["place"]])
+
+    level = divided.groupBy("bucket", "place").agg(F.sum("load").alias("load"))
+    found = None
+    while found is None or buckets > 1:
+        grouped = level.withColumn("parent", F.floor(F.col("bucket") / width))
+        joined = stored(grouped.groupBy("parent").applyInPandas(join, "bucket long, place int, load long, parent long, into int"))
+        step = joined.select("bucket", "place", "parent", "into")
+        if found is None:
+            found = step
+        else:
+            upper = step.toDF("parent", "into", "next", "shard")
+            found = found.join(upper, ["parent", "into"]).select("bucket", "place", F.col("next").alias("parent"), F.col("shard").alias("into"))
+        level = joined.groupBy(F.col("parent").alias("bucket"), F.col("into").alias("place")).agg(F.sum("load").alias("load"))
+        buckets = -(-buckets // width)
+    return found.select("bucket", "place", F.col("into").alias("shard"))
+
+
+def assign(
+    docs: DataFrame, shards: int = SHARDS, bucket_groups: int = BUCKET_GROUPS, buckets_joined: int = BUCKETS_JOINED
+) -> DataFrame:
     """``doc_id``, ``size``, ``text_crc32``, ``shard`` and ``slot`` of every row.
 
     A row's size is its text's bytes in UTF-8 plus one; a null text counts as an empty
@@ -86,14 +119,7 @@ def assign(docs: DataFrame, shards: int = SHARDS, bucket_groups: int = BUCKET_GR
         return pd.DataFrame({"bucket": group["bucket"], "key": group["key"], "load": group["load"], "place": difference(loads)[:, 0]})
 
     divided = stored(bucketed.groupBy("bucket").applyInPandas(divide, "bucket long, key long, load long, place int"))
-    sums = divided.groupBy("bucket").pivot("place", list(range(shards))).agg(F.sum("load")).fillna(0).orderBy("bucket")
-    table = sums.toPandas().to_numpy(np.int64).reshape(-1, shards + 1)  # one row per bucket
-    moves = [
-        (int(bucket), place, int(shard))
-        for bucket, row in zip(table[:, 0], difference(table[:, 1:]), strict=True)
-        for place, shard in enumerate(row)
-    ]
-    moved = docs.sparkSession.createDataFrame(moves, "bucket long, place int, shard int")
+    moved = join_buckets(divided, buckets, shards, buckets_joined)
     placed = divided.join(moved, ["bucket", "place"]).select("key", "shard")
     return number(rows.join(placed, "key").select("doc_id", "size", "text_crc32", "shard"))
 

@@ -105,6 +105,20 @@ def test_shards_are_even_and_whole(docs):
     assert sum(small) == sum(len((t or "").encode()) + 1 for _, t in texts)
     assert max(small) - min(small) <= 9001  # the longest text alone is larger than an even share
     assert shards.assign(docs((1, "")).limit(0)).count() == 0
+    levels = shards.assign(docs(*texts), bucket_groups=10, buckets_joined=3).groupBy("shard").agg(F.sum("size").alias("load")).collect()
+    assert sum(row["load"] for row in levels) == sum(small)
+    assert max(row["load"] for row in levels) - min(row["load"] for row in levels) <= 9001
+
+
+def test_levels_of_buckets_place_every_part_once(spark):
+    draw = random.Random(8)
+    loads = {(bucket, place): draw.randrange(1, 1000) for bucket in range(40) for place in range(4) if bucket != 7 and (bucket + place) % 5}
+    divided = spark.createDataFrame([(*part, load) for part, load in loads.items()], "bucket long, place int, load long")
+    shard = {(row["bucket"], row["place"]): row["shard"] for row in shards.join_buckets(divided, 40, 4, 3).collect()}
+    assert shard.keys() == loads.keys()
+    assert all(len({shard[part] for part in loads if part[0] == b}) == sum(part[0] == b for part in loads) for b in range(40))
+    sums = [sum(load for part, load in loads.items() if shard[part] == s) for s in range(4)]
+    assert max(sums) - min(sums) < 1000
 
 
 def test_contamination_tolerates_changed_words(spark, docs):
@@ -120,6 +134,13 @@ def test_contamination_tolerates_changed_words(spark, docs):
     assert contamination.overlaps(frame, benchmark.limit(0)).count() == 0
 
 
+def test_contamination_by_a_very_long_item(spark, docs):
+    item = prose(8, 20_000, 50_000)
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    frame = docs((1, " ".join(item[5_000:5_040])), (2, " ".join(prose(9, 2_000, 50_000))), (3, " ".join(item)))
+    assert by_id(contamination.overlaps(frame, benchmark), "start", "n_same", "n_item") == {1: (-5_000, 40, 20_000), 3: (0, 20_000, 20_000)}
+
+
 def test_components(spark):
     links = [(i, i + 1) for i in range(40) if i % 10] + [(50, 50), (7, 3), (100, 31)]
     got = {row["node"]: row["root"] for row in components(spark.createDataFrame(links, "a long, b long")).collect()}
