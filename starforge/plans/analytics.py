@@ -9,7 +9,7 @@ in one task or on the driver.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starforge.operators.versions import current_sales
+from starforge.session import new_work_dir
 from starforge.sources.tables import read_bronze
 
 # ---------------------------------------------------------------- sketches
@@ -185,7 +186,10 @@ def channel_propensity(cur: DataFrame, score_year: int = 2024) -> DataFrame:
         F.coalesce(F.col("Discount_Applied").cast("double"), F.lit(0.0)).alias("discount"),
         F.col("Discount_Applied").isNull().cast("double").alias("discount_missing"),
     )
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in PROPENSITY_CATEGORICAL]
+    path = new_work_dir(cur.sparkSession, "propensity")
+    indexer = StringIndexer(
+        inputCols=PROPENSITY_CATEGORICAL, outputCols=[f"{c}_ix" for c in PROPENSITY_CATEGORICAL], handleInvalid="keep"
+    )
     encoder = OneHotEncoder(
         inputCols=[f"{c}_ix" for c in PROPENSITY_CATEGORICAL],
         outputCols=[f"{c}_vec" for c in PROPENSITY_CATEGORICAL],
@@ -194,10 +198,12 @@ def channel_propensity(cur: DataFrame, score_year: int = 2024) -> DataFrame:
     assembler = VectorAssembler(
         inputCols=[f"{c}_vec" for c in PROPENSITY_CATEGORICAL] + ["discount", "discount_missing"], outputCol="features"
     )
+    features = Pipeline(stages=[indexer, encoder, assembler]).fit(counted.where(F.col("Year") < score_year))
+    known = features.transform(counted)
     model_spec = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001)
-    train = counted.where(F.col("Year") < score_year)
-    model = Pipeline(stages=[*indexers, encoder, assembler, model_spec]).fit(train)
-    scored = model.transform(counted.where(F.col("Year") == score_year))
+    # a fitted model keeps its training session, which cannot always be sent to the executors; a loaded one does not
+    model_spec.fit(known.where(F.col("Year") < score_year)).save(f"{path}/model")
+    scored = LogisticRegressionModel.load(f"{path}/model").transform(known.where(F.col("Year") == score_year))
     return scored.select("Transaction_ID", vector_to_array("probability")[1].alias("p_online"))
 
 

@@ -3,6 +3,7 @@
 import math
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from starforge.operators.versions import current_sales
@@ -137,6 +138,14 @@ def test_channel_propensity_quality(spark, sf001):
     assert abs(mean_p - share) <= 0.05
 
 
+def test_channel_propensity_after_observed_counts(spark, sf0001):
+    """Counting rows while they are written must not keep the same session from scoring sales."""
+    counts = Observation()
+    spark.range(3).observe(counts, F.count(F.lit(1)).alias("rows")).collect()
+    assert counts.get == {"rows": 3}
+    assert len(analytics.channel_propensity_model(spark, sf0001).select("p_online").collect()) > 0
+
+
 def test_forecast_shape(spark, odd):
     got = analytics.monthly_units_forecast(spark, odd).collect()
     assert got and all(r.forecast_units >= 0 for r in got)
