@@ -177,6 +177,7 @@ def channel_propensity(cur: DataFrame, score_year: int = 2024) -> DataFrame:
     Features are the segment, category, store, brand and month (one-hot, with an
     extra level for nulls and unseen values) and the discount with a missing flag.
     Logistic regression in MLlib trains by distributed gradient aggregation.
+    The counted sales are written once, as every step of the training reads them.
     """
     counted = cur.where(F.col("Sales_Channel").isin("Online", "In-Store") & F.col("Year").isNotNull()).select(
         "Transaction_ID",
@@ -187,6 +188,8 @@ def channel_propensity(cur: DataFrame, score_year: int = 2024) -> DataFrame:
         F.col("Discount_Applied").isNull().cast("double").alias("discount_missing"),
     )
     path = new_work_dir(cur.sparkSession, "propensity")
+    counted.write.parquet(f"{path}/sales")
+    counted = cur.sparkSession.read.schema(counted.schema).parquet(f"{path}/sales")
     indexer = StringIndexer(
         inputCols=PROPENSITY_CATEGORICAL, outputCols=[f"{c}_ix" for c in PROPENSITY_CATEGORICAL], handleInvalid="keep"
     )

@@ -146,6 +146,19 @@ def test_channel_propensity_after_observed_counts(spark, sf0001):
     assert len(analytics.channel_propensity_model(spark, sf0001).select("p_online").collect()) > 0
 
 
+def test_channel_propensity_reads_the_sales_once(spark, sf0001):
+    reads = spark.sparkContext.accumulator(0)
+
+    def noted(store):
+        reads.add(1)
+        return store
+
+    columns = ["Sales_Channel", "Year", *analytics.PROPENSITY_CATEGORICAL, "Discount_Applied"]
+    cur = current_sales(read_bronze(spark, sf0001), columns).where("Year IS NOT NULL AND Sales_Channel IN ('Online', 'In-Store')")
+    analytics.channel_propensity(cur.withColumn("Store_ID", F.udf(noted)("Store_ID"))).collect()
+    assert reads.value == cur.count()
+
+
 def test_forecast_shape(spark, odd):
     got = analytics.monthly_units_forecast(spark, odd).collect()
     assert got and all(r.forecast_units >= 0 for r in got)
