@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starforge.operators.sieve import repeated_keys, sifted
 from starforge.schema import BRONZE_COLUMNS
 
 VERSION_ORDER = ("Ingested_At", "Copy_Run_ID")
@@ -48,3 +49,15 @@ def current_sales(bronze: DataFrame, columns: Sequence[str] | None = None) -> Da
         columns = ["Transaction_ID", *columns]
     needed = list(dict.fromkeys([*columns, *VERSION_ORDER]))
     return latest_by(bronze.select(*needed), "Transaction_ID", VERSION_ORDER, columns)
+
+
+def current_whole_sales(bronze: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """The rows of ``current_sales``, for jobs that need most columns of a stored table.
+
+    Most sales are held once, so only those held several times are shuffled; the
+    others pass straight from the scan.  That reads the table more than once, which
+    costs less than moving whole rows.
+    """
+    several, single = sifted(bronze, repeated_keys(bronze, "Transaction_ID"), "Transaction_ID")
+    current = current_sales(several, columns)
+    return current.unionByName(single.select(*current.columns))

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from starforge.functions.names import coded_value_key, name_match_key, normalise_name
 from starforge.functions.scalars import expected_quarter, sale_date, sku_prefix, utc_text
 from starforge.operators.contract import with_rules
-from starforge.operators.versions import current_sales
+from starforge.operators.versions import current_sales, current_whole_sales
 from starforge.schema import BRONZE_COLUMNS, SALE_COLUMNS, SALE_FIELDS
 from starforge.session import checkpoint_root, new_work_dir
 from starforge.sources.tables import read_bronze, read_table
@@ -215,7 +215,7 @@ def duplicate_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sales_current_version(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per distinct Transaction_ID: its latest version (latest ingest, then highest run)."""
-    return current_sales(read_bronze(spark, tables_dir))
+    return current_whole_sales(read_bronze(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- coded values and names
