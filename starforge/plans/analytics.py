@@ -16,7 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starforge.operators.versions import current_sales
+from starforge.operators.versions import current_sales, current_whole_sales
 from starforge.session import new_work_dir
 from starforge.sources.tables import read_bronze
 
@@ -116,7 +116,7 @@ def stratified_sample(
 
 
 def sample_sales_by_store(spark: SparkSession, tables_dir: str, seed: int = 7) -> DataFrame:
-    return stratified_sample(current_sales(read_bronze(spark, tables_dir)), seed)
+    return stratified_sample(current_whole_sales(read_bronze(spark, tables_dir)), seed)
 
 
 # ---------------------------------------------------------------- least squares
