@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from starforge.functions.names import coded_value_key, name_match_key, normalise_name
 from starforge.functions.scalars import expected_quarter, sale_date, sku_prefix, utc_text
 from starforge.operators.contract import with_rules
+from starforge.operators.sieve import repeated_keys, sifted
 from starforge.operators.versions import current_sales, current_whole_sales
 from starforge.schema import BRONZE_COLUMNS, SALE_COLUMNS, SALE_FIELDS
 from starforge.session import checkpoint_root, new_work_dir
@@ -175,18 +176,12 @@ def duplicate_transactions_of(bronze: DataFrame) -> DataFrame:
     """Transaction ids held more than once, with copies, versions, runs and changed columns.
 
     Most ids occur once, so the ids held more than once are found first with a
-    one-column count (combined map-side); only their rows are then summarised.
+    one-column count (combined map-side); only their rows are then shuffled and summarised.
     A column changed when its values differ or when some copies hold a null and
     others a value.
     """
     others = [c for c in SALE_COLUMNS if c != "Transaction_ID"]
-    repeated = (
-        bronze.groupBy("Transaction_ID")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > 1)
-        .select("Transaction_ID")
-    )
-    copies = bronze.join(repeated, "Transaction_ID", "left_semi")
+    copies, _ = sifted(bronze, repeated_keys(bronze, "Transaction_ID"), "Transaction_ID")
     n = F.count(F.lit(1))
     changed = {c: ((F.count(c) > 0) & (F.count(c) < n)) | (F.min(c) != F.max(c)) for c in others}
     summary = copies.groupBy("Transaction_ID").agg(
@@ -198,7 +193,7 @@ def duplicate_transactions_of(bronze: DataFrame) -> DataFrame:
         *[F.coalesce(cond, F.lit(False)).alias(f"_changed_{c}") for c, cond in changed.items()],
     )
     changed_columns = F.array_compact(F.array(*[F.when(F.col(f"_changed_{c}"), F.lit(c)) for c in others]))
-    return summary.select(
+    return summary.where((F.col("copies") > 1) & F.col("Transaction_ID").isNotNull()).select(
         "Transaction_ID",
         "copies",
         "versions",
