@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from starforge.functions.scalars import sale_date, utc_wall_clock, with_silver_columns
 from starforge.operators.contract import with_rules
+from starforge.operators.sieve import repeated_keys, sifted
 from starforge.schema import BRONZE_COLUMNS, BRONZE_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA
 from starforge.session import new_work_dir
 from starforge.sources.parts import PartedTable
@@ -143,14 +144,16 @@ class CheckedBatches:
 def first_copies_of(batch: DataFrame, seen_ids: DataFrame) -> DataFrame:
     """Per Transaction_ID not seen before: its earliest copy in the batch (lowest run on a tie).
 
-    ``min_by`` is combined map-side, so an id copied onto many rows never gathers
-    in one task.
+    Only ids that the batch holds several times are grouped.  ``min_by`` is combined
+    map-side, so an id copied onto many rows never gathers in one task.
     """
     others = [c for c in BRONZE_COLUMNS if c != "Transaction_ID"]
+    several, single = sifted(batch.select(*BRONZE_COLUMNS), repeated_keys(batch, "Transaction_ID"), "Transaction_ID")
     first = (
-        batch.groupBy("Transaction_ID")
+        several.groupBy("Transaction_ID")
         .agg(F.min_by(F.struct(*others), F.struct("Ingested_At", "Copy_Run_ID")).alias("_v"))
         .select("Transaction_ID", *[F.col(f"_v.{c}").alias(c) for c in others])
+        .unionByName(single)
     )
     return first.join(seen_ids.select("Transaction_ID"), "Transaction_ID", "left_anti").select(*BRONZE_COLUMNS)
 
