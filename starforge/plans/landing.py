@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from starforge.functions.scalars import parse_exact
 from starforge.operators.upsert import upsert_null_safe
-from starforge.operators.versions import current_sales
+from starforge.operators.versions import current_whole_sales
 from starforge.schema import SALE_COLUMNS, SALE_FIELDS
 from starforge.session import new_work_dir
 from starforge.sources.snapshots import SnapshotTable
@@ -194,7 +194,7 @@ def merge_landing_into_sales(target: DataFrame, parsed: DataFrame) -> DataFrame:
 def landing_upsert_into_sales(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Merge parsed landing lines into the current sales and publish the merged table."""
     table = SnapshotTable(spark, root or new_work_dir(spark, "sales_merged"))
-    target = table.read() if table.exists() else current_sales(read_bronze(spark, tables_dir), SALE_COLUMNS)
+    target = table.read() if table.exists() else current_whole_sales(read_bronze(spark, tables_dir), SALE_COLUMNS)
     parsed, _ = parse_landing(read_landing(spark, tables_dir))
     table.publish(merge_landing_into_sales(target, parsed))
     return table.read()
