@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starforge.functions.scalars import parse_exact
+from starforge.operators.sieve import sifted
 from starforge.operators.upsert import upsert_null_safe
 from starforge.operators.versions import current_whole_sales
 from starforge.schema import SALE_COLUMNS, SALE_FIELDS
@@ -150,7 +151,8 @@ def landing_already_stored_of(parsed: DataFrame, bronze: DataFrame) -> DataFrame
     copies are counted and versions deduplicated only for those ids.
     """
     wanted = parsed.where(F.col("Transaction_ID").isNotNull()).select("Transaction_ID").distinct()
-    relevant = bronze.join(wanted, "Transaction_ID", "left_semi")
+    likely, _ = sifted(bronze, wanted, "Transaction_ID")
+    relevant = likely.join(wanted, "Transaction_ID", "left_semi")
     copies = relevant.groupBy("Transaction_ID").agg(F.count(F.lit(1)).alias("bronze_copies"))
     versions = relevant.select(*SALE_COLUMNS).distinct()
     stored = parsed.join(copies, "Transaction_ID")
