@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -108,8 +110,8 @@ def column_profile_of(df: DataFrame) -> DataFrame:
     """Rows, nulls, exact distinct values, least and greatest value (as text) of every column.
 
     Counts, least and greatest come from one aggregate in each column's own type.
-    Distinct values come from unpivoting to (column, value-as-text) and grouping
-    twice, which combines map-side instead of expanding the table per column.
+    Distinct values are counted column by column, so that a task holds those of one
+    column only; as the table is stored by column, nothing is read more than once for it.
     """
     fields = df.schema.fields
     stats = df.agg(
@@ -134,23 +136,11 @@ def column_profile_of(df: DataFrame) -> DataFrame:
             )
         ).alias("s")
     ).select("s.*")
-    values = df.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(f.name).alias("column_name"), _as_text(F.col(f.name), f.dataType).alias("value"))
-                    for f in fields
-                ]
-            )
-        ).alias("v")
-    ).select("v.*")
-    distinct = (
-        values.where(F.col("value").isNotNull())
-        .groupBy("column_name", "value")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .groupBy("column_name")
-        .agg(F.count(F.lit(1)).alias("distinct_values"))
-    )
+    distinct = reduce(lambda one, more: one.unionByName(more), [
+        df.select(F.col(f.name).alias("value")).where("value IS NOT NULL").distinct()
+        .agg(F.count(F.lit(1)).alias("distinct_values")).withColumn("column_name", F.lit(f.name))
+        for f in fields
+    ])
     return (
         per_column.join(distinct, "column_name", "left")
         .select(

@@ -111,3 +111,9 @@ def test_utc_text_in_the_hour_that_summer_time_skips(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == ["2024-03-10 02:30:00.000001", "1969-12-31 23:59:59.999999", None]
+
+
+def test_profile_counts_the_values_of_each_column_apart(spark):
+    """One aggregate over the values of all columns would hold them all in a task's memory."""
+    plan = quality.column_profile_of(spark.createDataFrame([(1, "a"), (2, "a")], "x long, y string"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Generate explode") <= 1 and "column_name#" in plan
