@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starforge.operators.versions import current_sales, current_whole_sales
-from starforge.session import new_work_dir
+from starforge.session import checkpoint_root, new_work_dir
 from starforge.sources.tables import read_bronze
 
 # ---------------------------------------------------------------- sketches
@@ -224,9 +224,17 @@ def monthly_units_history(cur: DataFrame) -> DataFrame:
     Categories that differ only in case and outer spaces are one, under the commonest spelling.
     """
     folded = F.lower(F.trim("Category"))
-    counted = cur.where("Category IS NOT NULL").groupBy("Category").count()
+    checkpoint_root(cur.sparkSession)
+    # the sales are reduced once; all later steps read the few monthly totals
+    totals = (
+        cur.where("Category IS NOT NULL")
+        .groupBy("Store_ID", "Category", "Year", "Month")
+        .agg(F.sum("Units_Sold").alias("Units_Sold"), F.count(F.lit(1)).alias("_sales"))
+        .checkpoint()
+    )
+    counted = totals.groupBy("Category").agg(F.sum("_sales").alias("count"))
     spelling = counted.groupBy(folded.alias("_category")).agg(F.max_by("Category", F.struct("count", "Category")).alias("_spelling"))
-    known = cur.join(spelling, folded == F.col("_category")).withColumn("Category", F.col("_spelling"))
+    known = totals.join(spelling, folded == F.col("_category")).withColumn("Category", F.col("_spelling"))
     return (
         known.where(
             F.col("Store_ID").isNotNull() & F.col("Category").isNotNull() & F.col("Year").isNotNull()
@@ -306,7 +314,7 @@ def monthly_units_forecast_of(cur: DataFrame, horizon: int = 3) -> DataFrame:
 
 
 def monthly_units_forecast(spark: SparkSession, tables_dir: str, horizon: int = 3) -> DataFrame:
-    cur = current_sales(read_bronze(spark, tables_dir), ["Store_ID", "Category", "Year", "Month", "Units_Sold"])
+    cur = current_whole_sales(read_bronze(spark, tables_dir), ["Store_ID", "Category", "Year", "Month", "Units_Sold"])
     return monthly_units_forecast_of(cur, horizon)
 
 
