@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from helpers import assert_same_rows, duckdb_rows
 from starforge.plans import increments, name_periods
 from starforge.plans import sql as oracle
-from starforge.plans.dates import dated_star_load, load_quarter
-from starforge.plans.incremental import Warehouse
+from starforge.plans.dates import by_quarter, dated_star_load, load_quarter
+from starforge.plans.incremental import RUN_PARTS, Warehouse, loaded_warehouse
 from starforge.plans.landing import read_landing
 from starforge.plans.silver import silver_sales
 from starforge.plans.warehouse import DIM_STORE, StarSchema
 from starforge.schema import BRONZE_SCHEMA, SALE_COLUMNS, SILVER_SCHEMA
+from starforge.session import new_work_dir
 from starforge.sources.snapshots import BatchFolderTable
 from starforge.sources.tables import read_bronze
 
@@ -87,3 +88,15 @@ def test_csv_files_are_read_line_by_line(spark, uploaded, scratch_dir):
     assert {key: reasons for key, (reasons, _) in rejected.items()} == {
         ("a.csv", 3): ["Revenue"], ("b.csv", 3): ["fields"], ("b.csv", 4): ["fields"]}
     assert rejected["b.csv", 3][1].endswith(",more")
+
+
+def test_many_copy_runs_share_few_folders(spark, odd):
+    """Made-up runs: every sale comes in one of its own."""
+    bronze = read_bronze(spark, odd).limit(300).withColumn("Copy_Run_ID", F.monotonically_increasing_id())
+    wh = loaded_warehouse(spark, bronze, new_work_dir(spark, "runs"))
+    assert len(wh.silver.folders()) <= RUN_PARTS and wh.silver.read().count() == bronze.count()
+
+
+def test_each_quarter_reads_only_its_own_files(spark, odd):
+    files = [{row[0] for row in rows.select(F.input_file_name()).distinct().collect()} for _, rows in by_quarter(read_bronze(spark, odd))]
+    assert len(files) > 1 and sum(map(len, files)) == len(set().union(*files))
