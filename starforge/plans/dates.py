@@ -21,12 +21,17 @@ def dim_date_load(spark: SparkSession, tables_dir: str, root: str | None = None)
 
 
 def by_quarter(bronze: DataFrame) -> Iterator[tuple[str, DataFrame]]:
-    """The rows that arrived in each calendar quarter (UTC) as one load each, in time order, with the quarter's name."""
+    """The rows that arrived in each calendar quarter (UTC) as one load each, in time order, with the quarter's name.
+
+    The rows are first dealt into a folder per quarter, so that a load reads only its own.
+    """
     day = F.date_from_unix_date(F.floor(F.unix_micros("Ingested_At") / 86_400_000_000).cast("int"))
-    quarter = F.concat(F.year(day), F.lit("q"), F.quarter(day))
-    named = bronze.withColumn("_quarter", quarter)
-    for row in named.select("_quarter").distinct().orderBy("_quarter").collect():  # a few for each year
-        yield row[0], named.where(F.col("_quarter") == row[0]).drop("_quarter")
+    named = bronze.withColumn("_quarter", F.concat(F.year(day), F.lit("q"), F.quarter(day))).where("_quarter IS NOT NULL")
+    path = new_work_dir(bronze.sparkSession, "quarters")
+    named.write.partitionBy("_quarter").parquet(path)
+    dealt = bronze.sparkSession.read.schema(named.schema).parquet(path)
+    for row in dealt.select("_quarter").distinct().orderBy("_quarter").collect():  # a few for each year
+        yield row[0], dealt.where(F.col("_quarter") == row[0]).drop("_quarter")
 
 
 def dated_star_load(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
