@@ -90,7 +90,8 @@ def store_dimension_history(spark: SparkSession, tables_dir: str, root: str | No
     root = root or new_work_dir(spark, "stores")
     star = StarSchema(spark, f"{root}/gold")
     history = NamePeriods(star, f"{root}/store_names")
-    for _, rows in by_quarter(read_bronze(spark, tables_dir)):
+    needed = read_bronze(spark, tables_dir).select("Transaction_ID", "Store_ID", "StoreName", *VERSION_ORDER)
+    for _, rows in by_quarter(needed):
         star.load_dimension(DIM_STORE, rows)
         history.load(rows)
     return history.periods.read_or_empty()
