@@ -223,6 +223,17 @@ def test_fuzzy_passages_of_all_kinds(docs):
     assert {row["start"] for row in found if row["doc_id"] == 300} == {50, 160}
 
 
+def test_every_two_texts_that_share_a_passage_meet(docs):
+    """Made-up texts: two share a changed passage, and each of its runs is also in texts before and after them."""
+    around = lambda i, words: (i, " ".join([*prose(1000 + i, 50, 10**6), *words, *prose(2000 + i, 50, 10**6)]))
+    whole = prose(1, 60, 10**6)
+    changed = [w if i % 6 != 5 else "other" for i, w in enumerate(whole)]
+    parts = [around(i, whole[k : k + 12]) for k in range(0, 60, 6) for i in (k, 900 + k)]
+    copy = (700, around(500, changed)[1])
+    found = passages.shared_passages(docs(*parts, around(400, whole), around(500, changed), copy)).collect()
+    assert sorted((row["doc_id"], row["other_id"]) for row in found) == [(400, 500), (500, 700)]
+
+
 def test_contamination_with_any_three_of_fifteen_words_changed(spark, docs):
     item = [f"item{i}" for i in range(15)]
     changed = list(combinations(range(15), 3))
