@@ -95,7 +95,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     starts = _starts(texts)
     shared = starts.groupBy("key").count().filter("count > 1").select("key")
     places = starts.join(shared, "key").groupBy("doc_id").agg(F.sort_array(F.collect_set("at")).alias("places"))
-    windows = _windows(texts.join(places, "doc_id"))
+    windows = _windows(texts.join(places, "doc_id")).repartition("words")  # dealt out once, for both uses below
     ends = [f(name).alias(f"{end}_{name}") for name in ("doc_id", "at") for end, f in (("first", F.min), ("last", F.max))]
     copies = windows.groupBy("words").agg(*ends).filter("first_doc_id < last_doc_id OR first_at < last_at")
     other = F.when(F.col("first_doc_id") != F.col("doc_id"), F.col("first_doc_id")).otherwise(F.col("last_doc_id"))
