@@ -377,7 +377,11 @@ def _name_changed(prev_name: Column) -> Column:
     return prev_name.isNull() | ~prev_name.getField("StoreName").eqNullSafe(F.col("StoreName"))
 
 
-def store_name_history_of(cur: DataFrame) -> DataFrame:
+#: Sales in one chunk of the name history at most, on average: a task sorts some hundred MB.
+SALES_PER_CHUNK = 500_000
+
+
+def store_name_history_of(cur: DataFrame, n_sales: int = 0) -> DataFrame:
     """One row per maximal run of consecutive sales (by Transaction_ID) under one store name.
 
     A store can hold a large share of all sales, so runs are not found with one
@@ -385,11 +389,16 @@ def store_name_history_of(cur: DataFrame) -> DataFrame:
     Transaction_ID), which splits a large store into chunks of bounded size; runs
     are found within each chunk, and one summary row per store and chunk tells how
     many runs lie before it and whether its first run goes on from the chunk before.
+    ``n_sales`` is about how many sales there are; with more of them there are more chunks,
+    not larger ones.
     """
+    usual = int(cur.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    needed = -(-n_sales // SALES_PER_CHUNK)
+    more = [needed] if needed > usual else []
     sales = (
         cur.where(F.col("Store_ID").isNotNull())
         .select("Store_ID", "Transaction_ID", "StoreName")
-        .repartitionByRange("Store_ID", "Transaction_ID")
+        .repartitionByRange(*more, "Store_ID", "Transaction_ID")
         .withColumn("_chunk", F.spark_partition_id())
     )
     in_chunk = Window.partitionBy("Store_ID", "_chunk").orderBy("Transaction_ID")
@@ -442,5 +451,5 @@ def store_name_history_of(cur: DataFrame) -> DataFrame:
 
 def store_name_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each store's name periods as type 2 rows, over the current sales."""
-    cur = current_sales(read_bronze(spark, tables_dir), ["Store_ID", "StoreName"])
-    return store_name_history_of(cur)
+    bronze = read_bronze(spark, tables_dir)
+    return store_name_history_of(current_sales(bronze, ["Store_ID", "StoreName"]), bronze.count())

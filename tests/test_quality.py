@@ -86,6 +86,16 @@ def test_store_name_history_across_chunks(spark):
     ]
 
 
+def test_store_name_history_has_more_chunks_for_more_sales(spark, monkeypatch):
+    # made-up sales of one store, renamed after every tenth
+    rows = [("S1", f"T{i:04d}", f"Name {i // 10 % 3}") for i in range(100)]
+    df = spark.createDataFrame(rows, "Store_ID string, Transaction_ID string, StoreName string")
+    monkeypatch.setattr(quality, "SALES_PER_CHUNK", 8)
+    history = quality.store_name_history_of(df, len(rows))
+    got = sorted(tuple(r) for r in history.collect())
+    assert got == [("S1", k + 1, f"Name {k % 3}", f"T{10 * k:04d}", f"T{10 * k + 9:04d}", 10, k == 9) for k in range(10)]
+
+
 def test_column_profile_renders_timestamps_in_utc(spark, odd):
     utc = {r.column_name: (r.min_value, r.max_value) for r in quality.column_profile(spark, odd).collect()}
     spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
