@@ -13,7 +13,7 @@ from starforge.plans import sql as oracle
 from starforge.plans.copy_runs import read_copy_runs
 from starforge.plans.incremental import IncrementalLoad, Warehouse, new_warehouse
 from starforge.plans.silver import silver_sales
-from starforge.plans.warehouse import DIM_DATE, DIM_TRANSACTION, StarSchema, build_star
+from starforge.plans.warehouse import DIM_DATE, DIM_TRANSACTION, StarSchema, build_star, fact_rows
 from starforge.schema import SILVER_COLUMNS
 from starforge.sources.tables import read_bronze
 
@@ -136,3 +136,14 @@ def test_small_load_leaves_other_parts_alone(spark, sf0001, scratch_dir):
         rewritten.append({part for part, _ in before["fact"] - set(star.fact.folders())})
     assert before["ids"] < set(star.dims["dim_transaction"].folders()) and len(before["fact"]) > 2
     assert rewritten[0] == {"0"}
+
+
+def test_a_sale_that_stands_twice_in_a_batch_is_refused(spark, sf0001, scratch_dir):
+    """The lookup of the transaction's key brings a sale's rows together; a sale that stands twice is refused there."""
+    silver = silver_sales(read_bronze(spark, sf0001)).dropDuplicates(["Transaction_ID"]).checkpoint()
+    star = StarSchema(spark, scratch_dir)
+    star.load_dimensions(silver)
+    rows = fact_rows(silver, star.dimensions(), one_row_per_sale=True)
+    assert rows.count() == silver.count()
+    with pytest.raises(Exception, match="several source rows for merge key"):
+        fact_rows(silver.unionByName(silver.limit(1)), star.dimensions(), one_row_per_sale=True).collect()

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from starforge.operators.sieve import repeated_keys, sifted
+from starforge.operators.sieve import having, lacking, repeated_keys, sifted
 from starforge.operators.versions import current_sales, current_whole_sales
 from starforge.sources.tables import read_bronze
 from starforge.streaming.jobs import first_copies_of
@@ -42,3 +42,10 @@ def test_first_copy_of_each_new_sale(spark, odd):
     got = got.groupBy("Transaction_ID").agg(F.min(order).alias("first"), F.count(F.lit(1)).alias("n"))
     assert got.where("n > 1").count() == 0
     assert got.drop("n").exceptAll(expected).count() == expected.exceptAll(got.drop("n")).count() == 0
+
+
+def test_rows_with_and_without_given_keys(spark):
+    rows = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), (None, 4), ("c", 5)], "key string, n int")
+    keys = spark.createDataFrame([("a",), ("a",), ("d",), (None,)], "key string")
+    assert sorted(row["n"] for row in having(rows, keys, "key").collect()) == [1, 2]
+    assert sorted(row["n"] for row in lacking(rows, keys, "key").collect()) == [3, 4, 5]
