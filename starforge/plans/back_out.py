@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starforge.operators.sieve import having, lacking
 from starforge.operators.versions import current_sales
 from starforge.plans.copy_runs import read_copy_runs, run_order
 from starforge.plans.incremental import Warehouse, loaded_warehouse
@@ -18,10 +19,10 @@ CHANGES = "Transaction_ID string, action string, Revenue decimal(10,2), Units_So
 
 def remove_from_silver(silver: PartedTable, run_id: int) -> None:
     """Rewrite the loads that hold rows of a copy run without them; a run without rows changes nothing."""
-    held, of_run = silver.read(with_part=True), F.col("Copy_Run_ID") == run_id
-    loads = {row[0] for row in held.where(of_run).select(PART).distinct().collect()}
+    of_run = F.col("Copy_Run_ID") == run_id
+    loads = {row[0] for row in silver.read(with_part=True).where(of_run).select(PART).distinct().collect()}
     if loads:
-        silver.write(held.where(F.col(PART).isin(*loads) & ~of_run), F.col(PART), replaces=loads)
+        silver.write(silver.read(loads, with_part=True).where(~of_run), F.col(PART), replaces=loads)
 
 
 def back_out(wh: Warehouse, run_id: int) -> DataFrame:
@@ -33,16 +34,16 @@ def back_out(wh: Warehouse, run_id: int) -> DataFrame:
     job stopped in between can be run again.  Readers of ``wh.releases`` see both at once.
     """
     of_run = F.col("Copy_Run_ID") == run_id
-    held = wh.silver.read(with_part=True)
+    held = wh.silver.read()
     least, greatest = held.where(of_run).agg(F.min("Transaction_ID"), F.max("Transaction_ID")).first()
     if least is None:
         return wh.spark.createDataFrame([], CHANGES)
     near = held.where(F.col("Transaction_ID").between(least, greatest))
-    touched = near.join(near.where(of_run).select("Transaction_ID").distinct(), "Transaction_ID", "left_semi")
+    checkpoint_root(wh.spark)
+    touched = having(near, near.where(of_run).select("Transaction_ID").distinct(), "Transaction_ID").checkpoint()
     affected = current_sales(touched, ["Copy_Run_ID"]).where(of_run).select("Transaction_ID")
     earlier = touched.where(~of_run).join(affected, "Transaction_ID", "left_semi")
     restored = current_sales(earlier, ["Revenue", "Units_Sold"]).withColumn("action", F.lit("restored"))
-    checkpoint_root(wh.spark)
     changes = (
         affected.join(restored, "Transaction_ID", "left")
         .select("Transaction_ID", F.coalesce("action", F.lit("removed")).alias("action"), "Revenue", "Units_Sold")
@@ -50,10 +51,11 @@ def back_out(wh: Warehouse, run_id: int) -> DataFrame:
     )
     star, key = wh.star, DIM_TRANSACTION.key
     part = part_of_key(star.sales_per_part)
-    stale = star.dimension(DIM_TRANSACTION).join(changes, "Transaction_ID", "left_semi").select(key)
+    stale = having(star.dimension(DIM_TRANSACTION), changes, "Transaction_ID").checkpoint()
     parts = {row[0] for row in stale.select(part).distinct().collect()}
-    kept = star.fact.read(parts).join(stale, key, "left_anti")
-    star.fact.write(kept.unionByName(fact_rows(earlier, star.dimensions(changes))), part, replaces=parts)
+    kept = lacking(star.fact.read(parts), stale, key)
+    again = fact_rows(earlier, star.dimensions() | {DIM_TRANSACTION.name: stale})
+    star.fact.write(kept.unionByName(again), part, replaces=parts)
     remove_from_silver(wh.silver, run_id)
     wh.releases.publish()
     return changes
